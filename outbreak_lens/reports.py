@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import sql_reports
-from outbreak_lens.sources.tables import read_staged
+from outbreak_lens.plans import quality, sql_reports
+from outbreak_lens.sources.tables import read_raw, read_staged
 
 
 def _staged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -170,3 +170,50 @@ def large_outbreaks_with_population(spark: SparkSession, raw_root: str) -> DataF
 def with_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     return enrich.with_profile(_staged(spark, raw_root, "country_daily"),
                                _staged(spark, raw_root, "country_profile"))
+
+
+# Data quality (raw tables, except where a staged input is part of the definition)
+
+def duplicate_report_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.duplicate_report_audit(read_raw(spark, raw_root, "country_daily"))
+
+
+def flow_stock_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.flow_stock_consistency(read_raw(spark, raw_root, "country_daily"))
+
+
+def panel_global_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.panel_global_reconciliation(read_raw(spark, raw_root, "country_daily"),
+                                               read_raw(spark, raw_root, "global_daily"))
+
+
+def snapshot_panel_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.snapshot_panel_reconciliation(read_raw(spark, raw_root, "country_latest"),
+                                                 read_raw(spark, raw_root, "country_daily"))
+
+
+def unmatched_country_keys(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.unmatched_country_keys(read_raw(spark, raw_root, "country_daily"),
+                                          read_raw(spark, raw_root, "country_profile"))
+
+
+def region_daily_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.region_daily_rollup(_staged(spark, raw_root, "country_daily"))
+
+
+def country_report_card(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.country_report_card(_staged(spark, raw_root, "country_profile"),
+                                       _staged(spark, raw_root, "country_daily"))
+
+
+def county_late_arrivals(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.county_late_arrivals(read_raw(spark, raw_root, "county_reports"))
+
+
+def state_daily_new_cases(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.state_daily_new_cases(read_raw(spark, raw_root, "county_reports"))
+
+
+def province_country_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.province_country_reconciliation(read_raw(spark, raw_root, "province_daily"),
+                                                   read_raw(spark, raw_root, "country_daily"))
