@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import quality, sql_reports
+from outbreak_lens.plans import jobs, quality, sql_reports
+from outbreak_lens.session import run_root
+from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import read_raw, read_staged
 
 
@@ -217,3 +219,52 @@ def state_daily_new_cases(spark: SparkSession, raw_root: str) -> DataFrame:
 def province_country_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.province_country_reconciliation(read_raw(spark, raw_root, "province_daily"),
                                                    read_raw(spark, raw_root, "country_daily"))
+
+
+# Jobs that publish: they write under the session's shared work folder and return their
+# headline report as read back from what they wrote.
+
+def stage_surveillance_tables(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.stage_surveillance_tables(spark, raw_root, run_root(spark, raw_root))
+
+
+def death_analysis_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.death_analysis_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def infection_rate_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.infection_rate_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def recovery_efficiency_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.recovery_efficiency_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def global_trend_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.global_trend_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def county_drilldown_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.county_drilldown_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def sql_reports_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.sql_reports_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def partitioned_layout_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.partitioned_layout_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def publish_all_reports(spark: SparkSession, raw_root: str) -> DataFrame:
+    return jobs.publish_all_reports(spark, raw_root, run_root(spark, raw_root))
+
+
+def partition_by_date(spark: SparkSession, raw_root: str) -> DataFrame:
+    path = f"{jobs.layout_root(run_root(spark, raw_root))}/country_daily_by_date"
+    return layout.partition_by_date(spark, _staged(spark, raw_root, "country_daily"), path)
+
+
+def partition_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
+    path = f"{jobs.layout_root(run_root(spark, raw_root))}/country_profile_by_country"
+    return layout.partition_by_country(spark, _staged(spark, raw_root, "country_profile"), path)
