@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import jobs, quality, sql_reports
+from outbreak_lens.plans import ingest, jobs, quality, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import read_raw, read_staged
@@ -268,3 +268,21 @@ def partition_by_date(spark: SparkSession, raw_root: str) -> DataFrame:
 def partition_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
     path = f"{jobs.layout_root(run_root(spark, raw_root))}/country_profile_by_country"
     return layout.partition_by_country(spark, _staged(spark, raw_root, "country_profile"), path)
+
+
+# Feed files
+
+def feed_file_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ingest.feed_file_ingest_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def delimited_line_fields(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ingest.delimited_line_fields_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def raw_line_country_totals(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ingest.raw_line_country_totals_job(spark, raw_root, run_root(spark, raw_root))
+
+
+def inferred_feed_read(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ingest.inferred_feed_read(spark, raw_root)
