@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import ingest, jobs, quality, sql_reports
+from outbreak_lens.plans import county, ingest, jobs, quality, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import read_raw, read_staged
@@ -286,3 +286,22 @@ def raw_line_country_totals(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def inferred_feed_read(spark: SparkSession, raw_root: str) -> DataFrame:
     return ingest.inferred_feed_read(spark, raw_root)
+
+
+# County current table and approximate dashboards
+
+def county_current_merge(spark: SparkSession, raw_root: str) -> DataFrame:
+    path = f"{run_root(spark, raw_root)}/current/county_reports"
+    return county.county_current_merge(spark, read_raw(spark, raw_root, "county_reports"), path)
+
+
+def approx_distinct_counties_per_state(spark: SparkSession, raw_root: str) -> DataFrame:
+    return county.approx_distinct_counties_per_state(read_raw(spark, raw_root, "county_reports"))
+
+
+def approx_hot_states(spark: SparkSession, raw_root: str) -> DataFrame:
+    return county.approx_hot_states(read_raw(spark, raw_root, "county_reports"))
+
+
+def approx_state_confirmed_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    return county.approx_state_confirmed_quantiles(read_raw(spark, raw_root, "county_reports"))
