@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import county, ingest, jobs, quality, sql_reports
+from outbreak_lens.plans import county, epidemic, ingest, jobs, quality, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import read_raw, read_staged
@@ -305,3 +305,29 @@ def approx_hot_states(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def approx_state_confirmed_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     return county.approx_state_confirmed_quantiles(read_raw(spark, raw_root, "county_reports"))
+
+
+# Epidemic signals
+
+def country_trend_slope(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.country_trend_slope(_staged(spark, raw_root, "country_daily"))
+
+
+def smoothed_new_cases(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.smoothed_new_cases(_staged(spark, raw_root, "country_daily"))
+
+
+def reproduction_number_estimate(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.reproduction_number_estimate(_staged(spark, raw_root, "country_daily"))
+
+
+def logistic_curve_fit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.logistic_curve_fit(read_raw(spark, raw_root, "country_daily"))
+
+
+def new_case_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.new_case_forecast(read_raw(spark, raw_root, "country_daily"))
+
+
+def county_hotspot_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.county_hotspot_clusters(read_raw(spark, raw_root, "county_reports"))
