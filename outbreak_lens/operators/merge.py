@@ -31,6 +31,14 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = COUNTY_KEYS,
                        ).select(*df.columns)
 
 
+def create_if_missing(spark: SparkSession, path: str, schema, partition_col: str | None = None) -> None:
+    """Create an empty table at ``path`` unless one is already there."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
                   keys: Sequence[str] = COUNTY_KEYS, precedence: Sequence[str] = COUNTY_PRECEDENCE,
                   partition_col: str = "date") -> None:
@@ -43,17 +51,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
     """
     ensure_checkpoint_dir(spark)
     batch = latest_rows(batch, keys, precedence)
-    try:
-        current = spark.read.schema(batch.schema).parquet(table_path)
-        existing = True
-    except Exception:
-        existing = False
-    if existing:
-        touched = batch.select(partition_col).distinct()
-        affected = current.join(touched, [partition_col], "left_semi").select(*batch.columns)
-        merged = latest_rows(affected.unionByName(batch), keys, precedence)
-    else:
-        merged = batch
+    create_if_missing(spark, table_path, batch.schema, partition_col)
+    current = spark.read.schema(batch.schema).parquet(table_path)
+    touched = batch.select(partition_col).distinct()
+    affected = current.join(touched, [partition_col], "left_semi").select(*batch.columns)
+    merged = latest_rows(affected.unionByName(batch), keys, precedence)
     # Range partitioning on (partition, key) spreads a busy partition value over several tasks
     # while keeping each task's files within few partition folders.
     merged = merged.repartitionByRange(partition_col, *keys).checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from outbreak_lens.operators.merge import create_if_missing
 from outbreak_lens.sources import feeds
 
 LINE_SCHEMA = T.StructType([
@@ -59,10 +60,8 @@ QUARANTINE_SCHEMA = "source_file string, missing_columns array<string>, batch_id
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    create_if_missing(spark, path, schema, "batch_id")
+    return spark.read.schema(schema).parquet(path)
 
 
 def staged_feed_rows(spark: SparkSession, rows_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outbreak_lens.functions import day_number
+from outbreak_lens.operators.merge import create_if_missing
 from outbreak_lens.session import ensure_checkpoint_dir
 from outbreak_lens.streaming.county_upsert import COUNTY_SCHEMA
 
@@ -56,13 +57,11 @@ def weekly_counts(reports: DataFrame, origin: dt.date = ORIGIN, days: int = WIND
 
 def _upsert_result(spark: SparkSession, batch: DataFrame, result_path: str) -> None:
     ensure_checkpoint_dir(spark)
-    try:
-        current = spark.read.schema(RESULT_SCHEMA).parquet(result_path)
-        kept = current.join(batch.select("state", "window_start"), ["state", "window_start"],
-                            "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    except Exception:
-        merged = batch
+    create_if_missing(spark, result_path, RESULT_SCHEMA)
+    current = spark.read.schema(RESULT_SCHEMA).parquet(result_path)
+    kept = current.join(batch.select("state", "window_start"), ["state", "window_start"],
+                        "left_anti")
+    merged = kept.unionByName(batch.select(*current.columns))
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(result_path)
 
 
