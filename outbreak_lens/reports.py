@@ -9,12 +9,13 @@ files behind write under :func:`outbreak_lens.session.run_root`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
 from outbreak_lens.plans import county, epidemic, ingest, jobs, quality, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
-from outbreak_lens.sources.tables import read_raw, read_staged
+from outbreak_lens.sources.tables import COUNTRY_DAILY, read_raw, read_staged, stage
 
 
 def _staged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -165,8 +166,11 @@ def with_population(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def large_outbreaks_with_population(spark: SparkSession, raw_root: str) -> DataFrame:
-    return enrich.large_outbreaks_with_population(_staged(spark, raw_root, "country_daily"),
-                                                  _staged(spark, raw_root, "country_profile"))
+    # A NULL count stages as 0, which is never above the threshold, so the threshold can be
+    # applied to the raw column, where Parquet can use it to skip row groups.
+    panel = stage(read_raw(spark, raw_root, "country_daily").filter(F.col("confirmed") > 1000),
+                  COUNTRY_DAILY)
+    return enrich.large_outbreaks_with_population(panel, _staged(spark, raw_root, "country_profile"))
 
 
 def with_profile(spark: SparkSession, raw_root: str) -> DataFrame:
