@@ -37,6 +37,7 @@ FEED_FIELDS = (
 
 PARSED_COLUMNS = ("source_file", "line_no") + tuple(name for _, name, _ in FEED_FIELDS)
 
+
 def strip_cr(c: Column | str) -> Column:
     """The line without one trailing carriage return."""
     col = F.col(c) if isinstance(c, str) else c
