@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_lens.session import ensure_checkpoint_dir
 
 COUNTY_KEYS = ("uid", "date")
 COUNTY_PRECEDENCE = ("received_at", "confirmed", "deaths")
@@ -45,12 +44,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
     """Merge ``batch`` into the current table at ``table_path`` so each key keeps its latest row.
 
     The table is partitioned by ``partition_col``; only the partitions the batch touches are
-    read, merged and rewritten (dynamic partition overwrite).  The merged rows are checkpointed
-    to the reliable checkpoint folder first, so the rewrite never reads the files it replaces.
-    Merging is a max per key, so applying the same batch again leaves the table unchanged.
+    read, merged and rewritten (dynamic partition overwrite).  The rewritten partitions are
+    written to a staging folder and swapped in only when every task has finished, so tasks
+    (and their retries) read the old files while the new ones are written.  Merging is a
+    maximum per key, so applying the same batch again leaves the table unchanged.
     """
-    ensure_checkpoint_dir(spark)
-    batch = latest_rows(batch, keys, precedence)
     create_if_missing(spark, table_path, batch.schema, partition_col)
     current = spark.read.schema(batch.schema).parquet(table_path)
     touched = batch.select(partition_col).distinct()
@@ -58,7 +56,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
     merged = latest_rows(affected.unionByName(batch), keys, precedence)
     # Range partitioning on (partition, key) spreads a busy partition value over several tasks
     # while keeping each task's files within few partition folders.
-    merged = merged.repartitionByRange(partition_col, *keys).checkpoint(eager=True)
+    merged = merged.repartitionByRange(partition_col, *keys)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))
 
