@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outbreak_lens.session import shuffle_partitions
+
 
 COUNTY_KEYS = ("uid", "date")
 COUNTY_PRECEDENCE = ("received_at", "confirmed", "deaths")
@@ -55,8 +57,9 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
     affected = current.join(touched, [partition_col], "left_semi").select(*batch.columns)
     merged = latest_rows(affected.unionByName(batch), keys, precedence)
     # Range partitioning on (partition, key) spreads a busy partition value over several tasks
-    # while keeping each task's files within few partition folders.
-    merged = merged.repartitionByRange(partition_col, *keys)
+    # while keeping each task's files within few partition folders.  The partition count is
+    # fixed so that small batches are not merged into a single writing task.
+    merged = merged.repartitionByRange(shuffle_partitions(spark), partition_col, *keys)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))
 

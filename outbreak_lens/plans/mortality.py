@@ -114,3 +114,31 @@ WITH cp AS ({STAGED_COUNTRY_PROFILE_SQL})
 SELECT country, total_deaths / nullif(population, 0) AS deaths_per_capita
 FROM cp ORDER BY deaths_per_capita DESC NULLS LAST, country ASC LIMIT 10
 """
+
+
+def lagged_case_fatality(country_daily: DataFrame, lag_days: int = 14) -> DataFrame:
+    """Per country and day: deaths over the confirmed count of ``lag_days`` days earlier, in percent.
+
+    Deaths follow infections by weeks, so dividing today's deaths by today's cases understates
+    fatality while an outbreak grows.  Each (country, date) takes its largest reported totals
+    (re-sent rows do not double count); the earlier day is looked up by calendar date with an
+    equi-join on (country, date), so missing days give NULL rather than a shifted row.  NULL
+    when the earlier day is absent or had no confirmed cases; rounded to 2 decimals.
+    """
+    daily = (country_daily.filter(F.col("date").isNotNull()).groupBy("country", "date")
+             .agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths")))
+    earlier = daily.select("country", F.date_add("date", lag_days).alias("date"),
+                           F.col("confirmed").alias("confirmed_earlier"))
+    return (daily.join(earlier, ["country", "date"], "left")
+            .select("country", "date", "deaths", "confirmed", "confirmed_earlier",
+                    percent("deaths", "confirmed_earlier").alias("lagged_fatality_pct")))
+
+
+LAGGED_CASE_FATALITY_SQL = f"""
+WITH cd AS ({STAGED_COUNTRY_DAILY_SQL}),
+d AS (SELECT country, date, max(confirmed) AS confirmed, max(deaths) AS deaths
+      FROM cd WHERE date IS NOT NULL GROUP BY country, date)
+SELECT d.country, d.date, d.deaths, d.confirmed, e.confirmed AS confirmed_earlier,
+  CAST(round(CAST(CAST(d.deaths / nullif(e.confirmed, 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS lagged_fatality_pct
+FROM d LEFT JOIN d e ON e.country = d.country AND e.date = d.date - INTERVAL 14 DAY
+"""

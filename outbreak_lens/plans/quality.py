@@ -7,7 +7,7 @@ repeated many times is reduced map-side before any shuffle and no join can fan o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outbreak_lens.functions import day_number, per_thousand, percent, utc_day
@@ -257,3 +257,33 @@ SELECT p.country, p.date, p.province_confirmed, c.panel_confirmed,
 FROM p LEFT JOIN c ON p.country = c.country AND p.date = c.date
 WHERE p.province_confirmed IS DISTINCT FROM c.panel_confirmed
 """
+
+
+def county_reporting_gaps(county_reports: DataFrame) -> DataFrame:
+    """Runs of calendar days with no report between a county's first and last report date.
+
+    One row per gap: the county, its state on the first day after the gap (latest report of
+    that day), the first and last missing day and the number of missing days.  Built from the
+    distinct (uid, date) pairs, so each county's series has at most one row per calendar day.
+    """
+    days = latest_rows(county_reports.select("uid", "date", "received_at", "confirmed", "deaths",
+                                             "state")).select("uid", "date", "state")
+    prior = F.lag("date").over(Window.partitionBy("uid").orderBy("date"))
+    with_prior = days.withColumn("__prior", prior)
+    gaps = with_prior.filter(F.datediff("date", "__prior") > 1)
+    return gaps.select(
+        "uid", "state", F.date_add("__prior", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "__prior") - 1).alias("missing_days"))
+
+
+COUNTY_REPORTING_GAPS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY uid, date ORDER BY received_at DESC,
+         confirmed DESC NULLS LAST, deaths DESC NULLS LAST, state DESC) AS rn FROM county_reports),
+c AS (SELECT uid, date, state FROM r WHERE rn = 1),
+l AS (SELECT uid, date, state, lag(date) OVER (PARTITION BY uid ORDER BY date) AS prior FROM c)
+SELECT uid, state, CAST(prior + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end, CAST(date - prior - 1 AS INTEGER) AS missing_days
+FROM l WHERE date - prior > 1
+"""

@@ -45,6 +45,10 @@ def top_deaths_per_capita(spark: SparkSession, raw_root: str) -> DataFrame:
     return mortality.top_deaths_per_capita(_staged(spark, raw_root, "country_profile"))
 
 
+def lagged_case_fatality(spark: SparkSession, raw_root: str) -> DataFrame:
+    return mortality.lagged_case_fatality(_staged(spark, raw_root, "country_daily"))
+
+
 # Infection
 
 def cases_per_1000(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -220,6 +224,10 @@ def state_daily_new_cases(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.state_daily_new_cases(read_raw(spark, raw_root, "county_reports"))
 
 
+def county_reporting_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.county_reporting_gaps(read_raw(spark, raw_root, "county_reports"))
+
+
 def province_country_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.province_country_reconciliation(read_raw(spark, raw_root, "province_daily"),
                                                    read_raw(spark, raw_root, "country_daily"))

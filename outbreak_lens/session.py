@@ -69,3 +69,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured shuffle parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outbreak_lens.session import shuffle_partitions
+
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Replace ``path`` with ``df`` laid out as one directory per value of ``column``."""
-    (df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path))
+    """Replace ``path`` with ``df`` laid out as one directory per value of ``column``.
+
+    The shuffle uses the session's full shuffle parallelism: adaptive execution would
+    otherwise merge small inputs into one task, which then writes every directory alone.
+    """
+    parts = shuffle_partitions(df.sparkSession)
+    df.repartition(parts, column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
