@@ -15,7 +15,7 @@ from outbreak_lens.plans import enrich, infection, mortality, recovery, regional
 from outbreak_lens.plans import county, epidemic, ingest, jobs, quality, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
-from outbreak_lens.sources.tables import COUNTRY_DAILY, read_raw, read_staged, stage
+from outbreak_lens.sources.tables import COUNTRY_DAILY, STAGED_TABLES, read_raw, read_staged, stage
 
 
 def _staged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -143,7 +143,6 @@ def country_death_pct(spark: SparkSession, raw_root: str) -> DataFrame:
 # SQL surface
 
 def _register_staged_views(spark: SparkSession, raw_root: str) -> None:
-    from outbreak_lens.sources.tables import STAGED_TABLES
     sql_reports.register_views({s.name: _staged(spark, raw_root, s.name) for s in STAGED_TABLES})
 
 
