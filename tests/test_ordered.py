@@ -57,3 +57,51 @@ def test_reports_take_the_same_rows_on_either_path(spark):
     fast = recovery.country_rolling_recovered(cd)
     sliced = recovery.country_rolling_recovered(cd, max_key_rows=0)
     assert _rows(fast) == _rows(sliced)
+
+
+def _sequential_smoothing(rows, alpha=0.3):
+    """Brute force: sort each country's rows by (date NULL first, value) and run the recursion."""
+    out = []
+    by_key = {}
+    for country, date, x in rows:
+        by_key.setdefault(country, []).append((date, x))
+    for country, items in by_key.items():
+        items.sort(key=lambda t: (t[0] is not None, t[0] or dt.date.min, t[1]))
+        s = None
+        for date, x in items:
+            s = x if s is None else alpha * x + (1 - alpha) * s
+            out.append((country, date, x, s))
+    return out
+
+
+def _close_rows(got, want):
+    assert len(got) == len(want)
+    key = lambda r: (r[0], r[1] is not None, r[1] or dt.date.min, r[2], r[3])
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert g[:3] == w[:3]
+        assert abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3])), (g, w)
+
+
+def test_day_sliced_smoothing_matches_the_recursion(spark):
+    cd = read_staged(spark, sf_dir("odd"), "country_daily").select("country", "date", "new_cases")
+    got = [tuple(r) for r in ordered.day_sliced_smoothing(cd, "country", "date", "new_cases").collect()]
+    want = _sequential_smoothing([tuple(r) for r in cd.collect()])
+    _close_rows(got, want)
+
+
+def test_day_sliced_smoothing_with_heavy_copies(spark):
+    d = dt.date(2021, 3, 1)
+    rows = ([("A", d, 10)] * 30 + [("A", d, 4)] * 3 + [("A", d + dt.timedelta(days=1), 100)] * 25
+            + [("A", None, 7)] + [("B", d, -5)] + [("B", d + dt.timedelta(days=3), 50)] * 2)
+    df = spark.createDataFrame(rows, "country string, date date, new_cases long")
+    got = [tuple(r) for r in ordered.day_sliced_smoothing(df, "country", "date", "new_cases",
+                                                          block=4).collect()]
+    _close_rows(got, _sequential_smoothing(rows))
+
+
+def test_smoothed_report_is_the_same_on_either_path(spark):
+    from outbreak_lens.plans import epidemic
+    cd = read_staged(spark, sf_dir("odd"), "country_daily")
+    fast = [tuple(r) for r in epidemic.smoothed_new_cases(cd).collect()]
+    sliced = [tuple(r) for r in epidemic.smoothed_new_cases(cd, max_key_rows=0).collect()]
+    _close_rows(sliced, fast)
