@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outbreak_lens.session import ensure_checkpoint_dir
+
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, lg_k: int = 14,
                     out: str = "approx_distinct") -> DataFrame:
@@ -61,8 +63,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.05, slack: float
                             "key": keys + [None],
                             "n": [counts[x] for x in keys] + [total]})
 
+    # The merged summaries are checkpointed (written once to the reliable checkpoint folder),
+    # so the data is read in a single pass even though the total and the keys are used twice.
+    ensure_checkpoint_dir(df.sparkSession)
     merged = (df.select(key).mapInPandas(summarise, schema)
-              .groupBy("is_total", "key").agg(F.sum("n").alias("n")))
+              .groupBy("is_total", "key").agg(F.sum("n").alias("n"))
+              .checkpoint(eager=True))
     total = merged.filter("is_total").select(F.sum("n")).scalar()
     threshold = F.lit(min_share - slack / 2.0) * total
     return (merged.filter(~F.col("is_total") & (F.col("n") >= threshold))
