@@ -29,7 +29,11 @@ def staged_path(staging_root: str, name: str) -> str:
 
 def stage_table(spark: SparkSession, raw_root: str, staging_root: str, spec: TableSpec) -> tuple[int, int]:
     """Write one staged table (replacing any previous copy); returns (rows, NULL cells filled)."""
-    raw = read_raw(spark, raw_root, spec.name)
+    return stage_frame(read_raw(spark, raw_root, spec.name), staging_root, spec)
+
+
+def stage_frame(raw: DataFrame, staging_root: str, spec: TableSpec) -> tuple[int, int]:
+    """Fill and write ``raw`` as staged table ``spec``; returns (rows, NULL cells filled)."""
     fillable = fillable_columns(raw, spec)
     null_cells = sum((F.count_if(F.col(c).isNull()) for c in fillable), F.lit(0).cast("bigint"))
     obs = Observation(f"stage_{spec.name}")
