@@ -55,3 +55,18 @@ def test_batch_reports_stay_in_the_jvm(spark):
 def test_salted_sum_aggregates_in_two_stages(spark):
     plan = plan_text(reports.salted_sum(spark, sf_dir("sf0.01")))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_lookup_join_only_hints_broadcast_under_the_bound(spark):
+    from outbreak_lens.operators.joins import lookup_join
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.createDataFrame([(i % 50, i) for i in range(500)], "k int, v int")
+        dim = spark.createDataFrame([(i, f"d{i}") for i in range(50)], "k int, name string")
+        small = lookup_join(fact, dim, "k", "inner", max_broadcast_rows=100)
+        large = lookup_join(fact, dim, "k", "inner", max_broadcast_rows=10)
+        assert "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
