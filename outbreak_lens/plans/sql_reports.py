@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outbreak_lens.operators.series import MAX_KEY_ROWS
 from outbreak_lens.plans.mortality import STAGED_COUNTRY_DAILY_SQL
 
 DEFAULT_AFTER = dt.date(2021, 4, 1)
@@ -44,6 +45,66 @@ ORDER BY country, date
 """
 
 
+# The same report for countries too large for one task: rows are ordered per (country, day),
+# repeated rows collapse with their count, each day passes its last six rows to the next days
+# through a window over one row per (country, day), and repeated rows are expanded again in
+# blocks spread over tasks.
+ROLLING_NEW_CASES_BY_DAY_SPARK_SQL = """
+WITH runs AS (
+  SELECT country, date, new_cases, COUNT(*) AS m
+  FROM country_daily WHERE date > :after
+  GROUP BY country, date, new_cases
+),
+within_day AS (
+  SELECT *,
+    collect_list(named_struct('v', new_cases, 'm', m)) OVER (PARTITION BY country, date
+      ORDER BY new_cases ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS pre,
+    collect_list(named_struct('v', new_cases, 'm', m)) OVER (PARTITION BY country, date
+      ORDER BY new_cases ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS tail,
+    row_number() OVER (PARTITION BY country, date ORDER BY new_cases DESC) AS from_end
+  FROM runs
+),
+day_context AS (
+  SELECT country, date,
+    flatten(collect_list(tail) OVER (PARTITION BY country ORDER BY date
+      ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)) AS ctx
+  FROM within_day WHERE from_end = 1
+),
+prior AS (
+  SELECT w.country, w.date, w.new_cases, w.m,
+    flatten(transform(concat(c.ctx, w.pre),
+                      p -> array_repeat(p.v, CAST(least(p.m, 6) AS INT)))) AS seen
+  FROM within_day w JOIN day_context c ON w.country = c.country AND w.date = c.date
+),
+head AS (
+  SELECT country, date, new_cases, concat(seen, array_repeat(new_cases, j)) AS seen_j
+  FROM prior LATERAL VIEW explode(sequence(0, CAST(least(m, 6) AS INT) - 1)) copies AS j
+),
+framed AS (
+  SELECT country, date, new_cases,
+    slice(seen_j, greatest(size(seen_j) - 5, 1), 6) AS frame
+  FROM head
+),
+blocks AS (
+  SELECT /*+ REPARTITION(country, date, b) */ country, date, new_cases, m, b
+  FROM prior LATERAL VIEW explode(sequence(0, CAST((m - 7) DIV 100000 AS INT))) bs AS b
+  WHERE m > 6
+)
+SELECT country, date,
+  ROUND((aggregate(frame, 0D, (acc, v) -> acc + v) + new_cases) / (size(frame) + 1), 2) AS rolling_avg
+FROM framed
+UNION ALL
+SELECT country, date, ROUND(CAST(new_cases AS DOUBLE), 2) AS rolling_avg
+FROM blocks LATERAL VIEW explode(sequence(1, CAST(least(100000, m - 6 - b * 100000) AS INT))) r AS i
+ORDER BY country, date
+"""
+
+LARGEST_COUNTRY_AFTER_SPARK_SQL = """
+SELECT COALESCE(MAX(n), 0) AS n
+FROM (SELECT COUNT(*) AS n FROM country_daily WHERE date > :after GROUP BY country)
+"""
+
+
 def sql_top_confirmed(spark: SparkSession, n: int = 10) -> DataFrame:
     """The ``n`` countries with the largest summed confirmed column (case-days), from the ``country_daily`` view."""
     return spark.sql(TOP_CONFIRMED_SPARK_SQL, args={"n": n})
@@ -54,12 +115,17 @@ def sql_death_ranking(spark: SparkSession) -> DataFrame:
     return spark.sql(DEATH_RANKING_SPARK_SQL)
 
 
-def sql_rolling_new_cases(spark: SparkSession, after: dt.date = DEFAULT_AFTER) -> DataFrame:
+def sql_rolling_new_cases(spark: SparkSession, after: dt.date = DEFAULT_AFTER,
+                          max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Seven-row mean of new cases per country over reports strictly after ``after``.
 
-    The filter runs before the window, so frames restart at the cut-off.
+    The filter runs before the window, so frames restart at the cut-off.  When a country has
+    more than ``max_key_rows`` kept rows the day-by-day formulation runs instead, so no task
+    holds a whole country; both give the same rows.
     """
-    return spark.sql(ROLLING_NEW_CASES_SPARK_SQL, args={"after": after})
+    largest = spark.sql(LARGEST_COUNTRY_AFTER_SPARK_SQL, args={"after": after}).first()["n"]
+    text = ROLLING_NEW_CASES_SPARK_SQL if largest <= max_key_rows else ROLLING_NEW_CASES_BY_DAY_SPARK_SQL
+    return spark.sql(text, args={"after": after})
 
 
 SQL_TOP_CONFIRMED_SQL = f"""

@@ -105,3 +105,23 @@ def test_smoothed_report_is_the_same_on_either_path(spark):
     fast = [tuple(r) for r in epidemic.smoothed_new_cases(cd).collect()]
     sliced = [tuple(r) for r in epidemic.smoothed_new_cases(cd, max_key_rows=0).collect()]
     _close_rows(sliced, fast)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_sql_rolling_mean_by_day_equals_the_window(spark, sf):
+    from outbreak_lens.plans import sql_reports
+    sql_reports.register_views({"country_daily": read_staged(spark, sf_dir(sf), "country_daily")})
+    plain = _rows(sql_reports.sql_rolling_new_cases(spark))
+    by_day = _rows(sql_reports.sql_rolling_new_cases(spark, max_key_rows=0))
+    assert plain == by_day
+
+
+def test_sql_rolling_mean_by_day_with_heavy_copies(spark):
+    from outbreak_lens.plans import sql_reports
+    d = dt.date(2021, 5, 1)
+    rows = ([(d, "A", 0, 0, 10)] * 9 + [(d, "A", 0, 0, 3)] * 2 + [(d + dt.timedelta(days=2), "A", 0, 0, 50)]
+            + [(d + dt.timedelta(days=3), "A", 0, 0, 1)] * 8 + [(d, "B", 0, 0, 5)])
+    df = spark.createDataFrame(rows, "date date, country string, confirmed long, recovered long, new_cases long")
+    sql_reports.register_views({"country_daily": df})
+    assert (_rows(sql_reports.sql_rolling_new_cases(spark))
+            == _rows(sql_reports.sql_rolling_new_cases(spark, max_key_rows=0)))
