@@ -7,10 +7,12 @@ repeated many times is reduced map-side before any shuffle and no join can fan o
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outbreak_lens.functions import day_number, per_thousand, percent, utc_day
+from outbreak_lens.functions import day_number, per_thousand, percent, percent_change, utc_day
 from outbreak_lens.operators.merge import latest_rows
 from outbreak_lens.plans.mortality import STAGED_COUNTRY_DAILY_SQL, STAGED_COUNTRY_PROFILE_SQL
 
@@ -287,3 +289,56 @@ SELECT uid, state, CAST(prior + INTERVAL 1 DAY AS DATE) AS gap_start,
        CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end, CAST(date - prior - 1 AS INTEGER) AS missing_days
 FROM l WHERE date - prior > 1
 """
+
+
+def state_weekly_growth(county_reports: DataFrame, origin: dt.date | None = None,
+                        days: int = 7) -> DataFrame:
+    """Per state and seven-day window: new cases from current county rows and growth over the previous window.
+
+    Windows are aligned to ``origin`` (default 2021-03-01).  The previous window is found by an
+    equi-join on (state, window start - 7 days), so a window without a predecessor gets NULL;
+    growth is NULL when either value is NULL or the previous window had 0 new cases.
+    """
+    origin = origin or dt.date(2021, 3, 1)
+    daily = state_daily_new_cases(county_reports)
+    offset = F.floor(F.datediff("date", F.lit(origin)) / F.lit(days)) * F.lit(days)
+    weekly = (daily.withColumn("window_start", F.date_add(F.lit(origin), offset.cast("int")))
+              .groupBy("state", "window_start").agg(F.sum("new_cases").alias("new_cases")))
+    previous = weekly.select("state", F.date_add("window_start", days).alias("window_start"),
+                             F.col("new_cases").alias("previous_new_cases"))
+    return (weekly.join(previous, ["state", "window_start"], "left")
+            .withColumn("growth_pct", percent_change("new_cases", "previous_new_cases")))
+
+
+def province_coordinate_conflicts(province_daily: DataFrame) -> DataFrame:
+    """Places (country, province; NULL province is the whole country) reported at more than one position.
+
+    Rows without both coordinates are ignored.  Distinct positions are counted after a
+    map-side-combined distinct over (country, province, lat, lon).
+    """
+    positions = (province_daily.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                 .select("country", "province", "lat", "lon").distinct())
+    return (positions.groupBy("country", "province")
+            .agg(F.count(F.lit(1)).alias("n_positions"),
+                 F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+                 F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"))
+            .filter(F.col("n_positions") > 1))
+
+
+STATE_WEEKLY_GROWTH_SQL = f"""
+WITH d AS ({STATE_DAILY_NEW_CASES_SQL}),
+w AS (SELECT state, DATE '2021-03-01' + CAST(floor((date - DATE '2021-03-01') / 7) * 7 AS INTEGER) AS window_start,
+             CAST(sum(new_cases) AS BIGINT) AS new_cases
+      FROM d GROUP BY 1, 2)
+SELECT cur.state, cur.window_start, cur.new_cases, prev.new_cases AS previous_new_cases,
+  CAST(round(CAST(CAST((cur.new_cases - prev.new_cases) / nullif(prev.new_cases, 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS growth_pct
+FROM w cur LEFT JOIN w prev ON prev.state = cur.state AND prev.window_start = cur.window_start - 7
+"""
+
+PROVINCE_COORDINATE_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT country, province, lat, lon FROM province_daily
+           WHERE lat IS NOT NULL AND lon IS NOT NULL)
+SELECT country, province, count(*) AS n_positions, min(lat) AS min_lat, max(lat) AS max_lat,
+       min(lon) AS min_lon, max(lon) AS max_lon
+FROM p GROUP BY country, province HAVING count(*) > 1
+"""

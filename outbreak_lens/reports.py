@@ -227,6 +227,14 @@ def county_reporting_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.county_reporting_gaps(read_raw(spark, raw_root, "county_reports"))
 
 
+def state_weekly_growth(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.state_weekly_growth(read_raw(spark, raw_root, "county_reports"))
+
+
+def province_coordinate_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.province_coordinate_conflicts(read_raw(spark, raw_root, "province_daily"))
+
+
 def province_country_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.province_country_reconciliation(read_raw(spark, raw_root, "province_daily"),
                                                    read_raw(spark, raw_root, "country_daily"))

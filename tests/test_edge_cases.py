@@ -171,3 +171,12 @@ def test_rankings_are_ordered(spark):
     assert top == sorted(top, reverse=True) and len(top) == 10
     per_capita = [r["deaths_per_capita"] for r in mortality.top_deaths_per_capita(prof).collect()]
     assert per_capita == sorted(per_capita, reverse=True) and None not in per_capita
+
+
+def test_province_coordinate_conflicts(spark):
+    from outbreak_lens.plans import quality
+    rows = [("p", "A", 1.0, 2.0), ("p", "A", 1.0, 2.0), ("p", "A", 1.5, 2.0), ("p", "A", None, 9.0),
+            (None, "B", 3.0, 3.0), (None, "B", 3.0, 4.0), ("q", "A", 5.0, 5.0)]
+    df = spark.createDataFrame(rows, "province string, country string, lat double, lon double")
+    out = {(r["country"], r["province"]): tuple(r)[2:] for r in quality.province_coordinate_conflicts(df).collect()}
+    assert out == {("A", "p"): (2, 1.0, 1.5, 2.0, 2.0), ("B", None): (2, 3.0, 3.0, 3.0, 4.0)}
