@@ -35,7 +35,9 @@ def region_infection_ranking(country_profile: DataFrame, province_daily: DataFra
     """
     mapping = province_daily.select("country", "who_region").distinct()
     profiles = country_profile.select("country", "total_cases", "population")
-    joined = lookup_join(profiles, mapping, "country", "inner")
+    # The profiles (one row per country) are the side checked for broadcasting; the mapping
+    # is computed once, inside the join.
+    joined = lookup_join(mapping, profiles, "country", "inner")
     return (joined.groupBy("who_region")
             .agg(F.sum("total_cases").alias("total_cases"),
                  F.sum("population").alias("total_population"))
