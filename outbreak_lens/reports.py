@@ -348,5 +348,9 @@ def new_case_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
     return epidemic.new_case_forecast(read_raw(spark, raw_root, "country_daily"))
 
 
+def country_wave_peaks(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.country_wave_peaks(_staged(spark, raw_root, "country_daily"))
+
+
 def county_hotspot_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
     return epidemic.county_hotspot_clusters(read_raw(spark, raw_root, "county_reports"))
