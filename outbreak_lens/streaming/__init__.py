@@ -1,0 +1 @@
+"""Structured Streaming ingests with durable checkpoints."""
