@@ -342,3 +342,43 @@ SELECT country, province, count(*) AS n_positions, min(lat) AS min_lat, max(lat)
        min(lon) AS min_lon, max(lon) AS max_lon
 FROM p GROUP BY country, province HAVING count(*) > 1
 """
+
+
+def county_case_doubling_time(county_reports: DataFrame) -> DataFrame:
+    """Per county: days since its running confirmed total was last at most half of its latest value.
+
+    Uses each county-day's latest report.  The latest value is the county's last dated report
+    with a confirmed count; counties whose latest count is 0 are left out, and the doubling time
+    is NULL when no earlier report was at or below half.  One row per county (uid).
+    """
+    current = latest_rows(county_reports.select("uid", "date", "received_at", "confirmed",
+                                                "deaths", "state")).filter(F.col("confirmed").isNotNull())
+    last = (current.groupBy("uid")
+            .agg(F.max(F.struct("date", "confirmed", "state")).alias("__last"))
+            .select("uid", F.col("__last.date").alias("last_date"),
+                    F.col("__last.confirmed").alias("last_confirmed"),
+                    F.col("__last.state").alias("state"))
+            .filter(F.col("last_confirmed") > 0))
+    half = (current.join(last, "uid")
+            .filter((F.col("date") < F.col("last_date"))
+                    & (F.col("confirmed") * 2 <= F.col("last_confirmed")))
+            .groupBy("uid").agg(F.max("date").alias("half_date")))
+    return (last.join(half, "uid", "left")
+            .select("uid", "state", "last_date", "last_confirmed", "half_date",
+                    F.datediff("last_date", "half_date").alias("doubling_days")))
+
+
+COUNTY_CASE_DOUBLING_TIME_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY uid, date ORDER BY received_at DESC,
+         confirmed DESC NULLS LAST, deaths DESC NULLS LAST, state DESC) AS rn FROM county_reports),
+c AS (SELECT uid, date, state, confirmed FROM r WHERE rn = 1 AND confirmed IS NOT NULL),
+l AS (SELECT uid, arg_max(state, date) AS state, max(date) AS last_date,
+             arg_max(confirmed, date) AS last_confirmed FROM c GROUP BY uid),
+h AS (SELECT c.uid, max(c.date) AS half_date FROM c JOIN l ON c.uid = l.uid
+      WHERE c.date < l.last_date AND c.confirmed * 2 <= l.last_confirmed GROUP BY c.uid)
+SELECT l.uid, l.state, l.last_date, l.last_confirmed, h.half_date,
+       CAST(l.last_date - h.half_date AS INTEGER) AS doubling_days
+FROM l LEFT JOIN h ON l.uid = h.uid
+WHERE l.last_confirmed > 0
+"""

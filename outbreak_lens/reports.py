@@ -227,6 +227,10 @@ def county_reporting_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.county_reporting_gaps(read_raw(spark, raw_root, "county_reports"))
 
 
+def county_case_doubling_time(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.county_case_doubling_time(read_raw(spark, raw_root, "county_reports"))
+
+
 def state_weekly_growth(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.state_weekly_growth(read_raw(spark, raw_root, "county_reports"))
 
