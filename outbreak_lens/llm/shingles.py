@@ -80,8 +80,8 @@ def _runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, in order."""
+def shingle_runs(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The shingle hashes of each text in the order of its words, repeats included."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -95,9 +95,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         joined = mix(joined)
         for a, b in zip(before[:-1], before[1:]):
             if b - a >= width:
-                yield np.unique(joined[a:b - width + 1])
+                yield joined[a:b - width + 1]
             elif b > a:
                 whole = (words[a:b] * _WIDTH_KEYS[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
                 yield mix(np.array([whole], np.uint64))
             else:
                 yield np.empty(0, np.uint64)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text, in order."""
+    return map(np.unique, shingle_runs(texts, width))

@@ -10,16 +10,31 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-#: Words and characters remembered before a worker starts its memory afresh.
-MAX_WORDS, MAX_CHARACTERS = 400_000, 1 << 23
+#: Parts remembered; beyond that the later half, where rare words are, is forgotten.
+MAX_PARTS = 800_000
+#: Longer parts are forgotten with the batch that has them.
+LONG_PART = 200
 
 _SPACES = re.compile(r"\s\s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: A word of Latin letters with its space, and the ASCII punctuation after it.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The visible character that stands for each byte in byte-level vocabularies."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {b: b for b in own} | {b: 256 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def tokenizer_path(name: str = BYTE_TOKENIZER) -> str:
@@ -39,43 +54,47 @@ class _Words(dict):
         return number
 
 
-class TokenEncoder:
-    """Encodes lists of texts; ids equal those of the tokenizer library without added special tokens."""
+class WordEncoder:
+    """Encodes lists of texts part by part; subclasses say where texts may be cut and what a part's ids are."""
 
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self) -> None:
+        self._has_long = False
         self._forget()
 
-    def _forget(self) -> None:
-        self._words, self._characters = _Words(), 0
-        self._ids, self._starts = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64)
+    def parts(self, text: str) -> list[str | tuple[str]]:
+        """Independent parts of a text: a first one as a tuple, others without the space before them."""
+        raise NotImplementedError
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """The ids of each part, spaces in front included."""
+        raise NotImplementedError
+
+    def _forget(self, keep: int = 0) -> None:
+        old = self._words if keep else {}
+        self._words = _Words()
+        self._words.update(islice(old.items(), keep))
+        self._starts = self._starts[:keep + 1].copy() if keep else np.zeros(1, np.int64)
+        self._ids = self._ids[:self._starts[-1]].copy() if keep else np.empty(1 << 16, np.uint32)
 
     def _learn(self) -> None:
         new, self._words.new = self._words.new, []
         if not new:
             return
-        self._characters += sum(map(len, new))
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = self._starts[-1] + np.cumsum([len(i) for i in ids])
+        ids = self.encode_parts(new)
+        ends = self._starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         if ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty(int(ends[-1]) * 2 - len(self._ids), np.uint32)])
-        self._ids[self._starts[-1]:ends[-1]] = [x for i in ids for x in i]
+            self._ids = np.concatenate([self._ids, np.empty(int(ends[-1]) * 3 // 2 - len(self._ids), np.uint32)])
+        self._ids[self._starts[-1]:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32, int(ends[-1] - self._starts[-1]))
         self._starts = np.concatenate([self._starts, ends])
+        self._has_long = max(map(len, new)) > LONG_PART
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each; NULL counts as empty."""
-        if len(self._words) > MAX_WORDS or self._characters > MAX_CHARACTERS:
-            self._forget()
+        known = len(self._words)
         numbers: list[int] = []
         counts = []
         for text in texts:
-            if text and _SPACES.search(text):
-                first, *rest = _BEFORE_SPACE.split(text)
-                parts = [(first,), *(p[1:] for p in rest)]
-            else:
-                parts = (text or "").split(" ")
-                parts[0] = (parts[0],)
+            parts = self.parts(text) if text else []
             numbers.extend(map(self._words.__getitem__, parts))
             counts.append(len(parts))
         self._learn()
@@ -85,6 +104,11 @@ class TokenEncoder:
         ends = np.cumsum(lengths)
         ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)]
         per_text = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])])
+        if self._has_long:
+            self._forget(known)
+            self._has_long = False
+        elif len(self._words) > MAX_PARTS:
+            self._forget(MAX_PARTS // 2)
         return ids, per_text
 
     def encode_with_end(self, texts: list[str | None], end: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +119,47 @@ class TokenEncoder:
         return closed, lengths + 1
 
 
+class TokenEncoder(WordEncoder):
+    """Ids equal to those of the tokenizer library, for a byte-level tokenizer file, without added special tokens."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(path)
+        self._marks: dict[str, list[int]] = {"": []}
+
+    def _piece(self, piece: str) -> list[int]:
+        """The ids of text that the tokenizer would not split before merging."""
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1")
+        return [token.id for token in self._tokenizer.model.tokenize(piece.translate(_BYTE_LETTERS))]
+
+    def parts(self, text: str) -> list[str | tuple[str]]:
+        if _SPACES.search(text):
+            first, *rest = _BEFORE_SPACE.split(text)
+            return [(first,), *(p[1:] for p in rest)]
+        parts = text.split(" ")
+        parts[0] = (parts[0],)
+        return parts
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        ids: list[list[int]] = []
+        others = []
+        for part in parts:
+            if plain := _PLAIN_WORD.fullmatch(part):
+                word, marks = plain.groups()
+                if marks not in self._marks:
+                    self._marks[marks] = self._piece(marks)
+                ids.append(self._piece(word) + self._marks[marks])
+            else:
+                others.append(len(ids))
+                ids.append([])
+        encoded = self._tokenizer.encode_batch_fast([parts[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded):
+            ids[i] = e.ids
+        return ids
+
+
 @lru_cache(1)
 def encoder(path: str) -> TokenEncoder:
     """The worker process's encoder for a tokenizer file."""
