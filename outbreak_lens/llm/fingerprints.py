@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.llm.shingles import mix, shingle_runs
+from outbreak_lens.llm.workers import map_batches
 from outbreak_lens.session import shuffle_partitions
 
 SAMPLES = 128
@@ -91,7 +92,7 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
                                    "fingerprint": _hex(fingerprints(batch["text"]))})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "text")
-    return rows.mapInArrow(sign, "doc_id long, n_chars long, fingerprint string")
+    return map_batches(rows, sign, "doc_id long, n_chars long, fingerprint string")
 
 
 def with_following_text(docs: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def edited_copy_likeness(docs: DataFrame) -> DataFrame:
 
     rows = with_following_text(docs).repartition("part").sortWithinPartitions(
         "part", "closing", F.desc_nulls_last("doc_id"), "text")
-    return rows.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    return map_batches(rows, compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                     "edited_fingerprint string, near_edited double, near_next double")
 
 

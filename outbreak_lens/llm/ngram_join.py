@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from outbreak_lens.llm.components import connected_components
 from outbreak_lens.llm.shingles import mix, shingle_sets
+from outbreak_lens.llm.workers import map_batches
 from outbreak_lens.operators.joins import lookup_join
 from outbreak_lens.session import ensure_checkpoint_dir
 
@@ -60,7 +61,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
                                    "set_id": pa.array([i for _, i in sets], pa.int64())})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(name_sets, "doc_id long, text_key long, n_shingles long, set_id long")
+    return map_batches(rows, name_sets, "doc_id long, text_key long, n_shingles long, set_id long")
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +97,9 @@ def shingle_sketch(docs: DataFrame, width: int) -> np.ndarray:
         yield from _stripe_rows({k: part for k, part in enumerate(slots.reshape(stripes, -1)) if part.any()})
 
     schema = "stripe int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema)
-    parts = parts.repartition(F.col("stripe"), (F.rand(3) * 16).cast("int")).mapInArrow(_sum_stripes, schema)
-    totals = parts.repartition("stripe").mapInArrow(_sum_stripes, schema).collect()
+    parts = map_batches(docs.select("text"), count, schema)
+    parts = map_batches(parts.repartition(F.col("stripe"), (F.rand(3) * 16).cast("int")), _sum_stripes, schema)
+    totals = map_batches(parts.repartition("stripe"), _sum_stripes, schema).collect()
     sketch = np.zeros((stripes, 1 << STRIPE_BITS), np.float32)
     for stripe, counts in totals:
         sketch[stripe] = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(counts)), np.uint64)
@@ -152,7 +153,7 @@ def _postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
                                        "size": names[:, 1].astype(np.int32),
                                        "shared": names[:, 2].astype(np.int32)})
 
-    return docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, size int, shared int")
+    return map_batches(docs.select("text"), prefixes, "shingle long, set_id long, size int, shared int")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -214,7 +215,7 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
         yield from members() if told else pairs()
 
     by_list = postings.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-    met = by_list.mapInArrow(meet, "a long, b long, shared long, posting long, piece long")
+    met = map_batches(by_list, meet, "a long, b long, shared long, posting long, piece long")
     return (met.groupBy("a", "b", "posting", "piece")
             .agg(F.count("*").alias("met"), F.min("shared").alias("shared")).where("met >= shared"))
 

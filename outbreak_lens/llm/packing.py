@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from outbreak_lens.llm.files import new_folder
 from outbreak_lens.llm.token_ids import encoder, text_runs, tokenizer_path
+from outbreak_lens.llm.workers import map_batches
 
 
 def encode_documents(docs: DataFrame, folder: str, tokenizer: str | None = None, end: int = 0) -> DataFrame:
@@ -42,7 +43,7 @@ def encode_documents(docs: DataFrame, folder: str, tokenizer: str | None = None,
                 before += int(ends[-1])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    rows.mapInArrow(encode, "doc_id long, part long, before long, ids array<int>").write.parquet(folder)
+    map_batches(rows, encode, "doc_id long, part long, before long, ids array<int>").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -83,7 +84,7 @@ def pack_documents(docs: DataFrame, folder: str, length: int = 1024, tokenizer:
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     placed = encoded.join(F.broadcast(begins), "part").select("doc_id", (F.col("begin") + F.col("before")).alias("at"), "ids")
-    return placed.mapInArrow(cut, schema + ", ids array<int>" * with_ids)
+    return map_batches(placed, cut, schema + ", ids array<int>" * with_ids)
 
 
 def sequences(pieces: DataFrame, length: int = 1024, padding: int = 0) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from outbreak_lens.llm.token_ids import WordEncoder, text_runs, tokenizer_path
+from outbreak_lens.llm.workers import map_batches
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -191,7 +192,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, with_ids: bool = Tr
                 yield pa.record_batch(out)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(encode, "doc_id long, n_pieces long, ids_crc32 long, decoded_sha256 string, restored boolean"
+    return map_batches(rows, encode, "doc_id long, n_pieces long, ids_crc32 long, decoded_sha256 string, restored boolean"
                            + ", ids array<int>" * with_ids)
 
 

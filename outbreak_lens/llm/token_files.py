@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from outbreak_lens.llm.files import new_file, new_folder, open_file
 from outbreak_lens.llm.simple8b import decode_block, encode_block
 from outbreak_lens.llm.token_ids import encoder, text_runs, tokenizer_path
+from outbreak_lens.llm.workers import map_batches
 
 BLOCK_IDS = 1 << 18
 MARK = int.from_bytes(b"tokens8b", "little")
@@ -122,7 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    written = ordered.mapInArrow(write, "path string, part long, n_tokens long").checkpoint()
+    written = map_batches(ordered, write, "path string, part long, n_tokens long").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -143,7 +144,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                                        "n_tokens": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
     spread = files.select("path", "start").repartition(F.col("path"))
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, tables: str) -> DataFrame:

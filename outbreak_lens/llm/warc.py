@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.llm.files import new_file, new_folder, open_file
+from outbreak_lens.llm.workers import map_batches
 from outbreak_lens.operators.joins import lookup_join
 from outbreak_lens.session import ensure_checkpoint_dir
 
@@ -138,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         yield pa.record_batch({"path": [path], "n_records": pa.array([n], pa.int64())})
 
     columns = with_stored_page(pages).select("page_id", "url", "payload", "stored_as")
-    return columns.mapInArrow(write, "path string, n_records long").checkpoint()
+    return map_batches(columns, write, "path string, n_records long").checkpoint()
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -163,8 +164,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=[
                 "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(
-        read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return map_batches(files.select("path").repartition(F.col("path")), read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
