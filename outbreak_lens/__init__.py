@@ -13,11 +13,3 @@ lazy DataFrame functions.  Layout:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "reports"]
-
-import sys
-
-from pyspark import cloudpickle
-
-# The pandas functions that run inside Python workers (heavy-hitter summaries, growth-curve
-# fits) are shipped with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,15 +12,19 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outbreak_lens.session import ensure_checkpoint_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, lg_k: int = 14,
                     out: str = "approx_distinct") -> DataFrame:
