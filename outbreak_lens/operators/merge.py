@@ -9,10 +9,12 @@ repeated keys never gather in one task before they are reduced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outbreak_lens.session import shuffle_partitions
 
@@ -40,30 +42,68 @@ def create_if_missing(spark: SparkSession, path: str, schema, partition_col: str
     writer.parquet(path)
 
 
+def _live_parts(spark: SparkSession, table_path: str, partition_type) -> DataFrame:
+    """The generation that holds each partition value's current rows."""
+    schema = T.StructType([T.StructField("step", T.LongType()), T.StructField("generation", T.StringType()),
+                           T.StructField("value", partition_type)])
+    create_if_missing(spark, f"{table_path}/manifest", schema)
+    entries = spark.read.schema(schema).parquet(f"{table_path}/manifest")
+    return entries.groupBy("value").agg(F.max(F.struct("step", "generation")).alias("live")).select("value", "live.*")
+
+
+def _read_parts(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str,
+                parts: Iterable[Row]) -> DataFrame:
+    """The rows of ``parts``; the filter names folders, so no other is read."""
+    by_generation: dict[str, list] = {}
+    for part in parts:
+        by_generation.setdefault(part["generation"], []).append(part["value"])
+    if not by_generation:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("generation", T.StringType())])
+    table = (spark.read.schema(stored).option("basePath", f"{table_path}/data")
+             .parquet(*[f"{table_path}/data/generation={g}" for g in sorted(by_generation)]))
+    wanted = F.lit(False)
+    for generation, values in by_generation.items():
+        known = F.col(partition_col).isin([v for v in values if v is not None])
+        if None in values:
+            known = F.coalesce(known, F.lit(False)) | F.col(partition_col).isNull()
+        wanted = wanted | ((F.col("generation") == generation) & known)
+    return table.where(wanted).select(*schema.fieldNames())
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
                   keys: Sequence[str] = COUNTY_KEYS, precedence: Sequence[str] = COUNTY_PRECEDENCE,
                   partition_col: str = "date") -> None:
     """Merge ``batch`` into the current table at ``table_path`` so each key keeps its latest row.
 
-    The table is partitioned by ``partition_col``; only the partitions the batch touches are
-    read, merged and rewritten (dynamic partition overwrite).  The rewritten partitions are
-    written to a staging folder and swapped in only when every task has finished, so tasks
-    (and their retries) read the old files while the new ones are written.  Merging is a
-    maximum per key, so applying the same batch again leaves the table unchanged.
+    The table is partitioned by ``partition_col``, whose values are few enough to list (report
+    dates).  Only the partitions the batch touches are read; their merged rows go to a new
+    generation folder, and one small manifest file, written last, makes that generation
+    current.  A merge that stops earlier leaves the table as it was, readers never see half
+    of one, and merging the same batch again changes nothing.  Folders of older generations
+    stay until the table's owner removes them.
     """
-    create_if_missing(spark, table_path, batch.schema, partition_col)
-    current = spark.read.schema(batch.schema).parquet(table_path)
-    touched = batch.select(partition_col).distinct()
-    affected = current.join(touched, [partition_col], "left_semi").select(*batch.columns)
-    merged = latest_rows(affected.unionByName(batch), keys, precedence)
+    kind = batch.schema[partition_col].dataType
+    live = {part["value"]: part for part in _live_parts(spark, table_path, kind).collect()}
+    touched = [row[0] for row in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    current = _read_parts(spark, table_path, batch.schema, partition_col, [live[v] for v in touched if v in live])
+    merged = latest_rows(current.unionByName(batch), keys, precedence)
     # Range partitioning on (partition, key) spreads a busy partition value over several tasks
     # while keeping each task's files within few partition folders.  The partition count is
     # fixed so that small batches are not merged into a single writing task.
     merged = merged.repartitionByRange(shuffle_partitions(spark), partition_col, *keys)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
-
-
-def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """The current table with its columns in ``schema`` order."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    generation = uuid.uuid4().hex
+    merged.write.partitionBy(partition_col).parquet(f"{table_path}/data/generation={generation}")
+    step = max((part["step"] for part in live.values()), default=0) + 1
+    schema = T.StructType([T.StructField("step", T.LongType()), T.StructField("generation", T.StringType()),
+                           T.StructField("value", kind)])
+    entries = spark.createDataFrame([(step, generation, value) for value in touched], schema)
+    entries.coalesce(1).write.mode("append").parquet(f"{table_path}/manifest")
+
+
+def read_current(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str = "date") -> DataFrame:
+    """The current table with its columns in ``schema`` order, as of the last finished merge."""
+    live = _live_parts(spark, table_path, schema[partition_col].dataType).collect()
+    return _read_parts(spark, table_path, schema, partition_col, live)

@@ -2,28 +2,15 @@
 
 - Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): small sets are counted
   exactly and large ones within a fraction of a percent, in a map-side-combined aggregate.
-- Heavy hitters use Misra-Gries summaries: each task keeps at most ``k`` counters over its
-  rows (pandas inside the task, Arrow batches in), and the summaries are summed by key in a
-  tiny aggregate.  An item's estimate undercounts by at most N/(k+1), so with ``k`` chosen
-  from the allowed slack every key above the threshold is found and none far below it is.
+- Heavy hitters come from an ordinary grouped count, which Spark combines before the shuffle;
+  the total is read from the files' own row counts where they have them.
 - Quantiles use Spark's ``percentile_approx`` with a fine accuracy setting.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from outbreak_lens.session import ensure_checkpoint_dir
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, lg_k: int = 14,
@@ -33,50 +20,10 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, lg_k: int = 14,
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(out))
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Prune counters to at most ``k`` by subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.05, slack: float = 0.01,
-                  out: str = "approx_rows") -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with estimated row counts.
-
-    Every key with at least ``min_share`` N rows is returned; a returned key has at least
-    ``(min_share - slack/2)`` N rows, and its estimate is at most ``slack/2`` N low.
-    """
-    k = math.ceil(2.0 / slack)
-    key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField("is_total", T.BooleanType()),
-                           T.StructField("key", key_type),
-                           T.StructField("n", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for value, c in batch[key].value_counts(dropna=False).items():
-                counts[value] = counts.get(value, 0) + int(c)
-            counts = _misra_gries(counts, k)
-        keys = list(counts)
-        yield pd.DataFrame({"is_total": [False] * len(keys) + [True],
-                            "key": keys + [None],
-                            "n": [counts[x] for x in keys] + [total]})
-
-    # The merged summaries are checkpointed (written once to the reliable checkpoint folder),
-    # so the data is read in a single pass even though the total and the keys are used twice.
-    ensure_checkpoint_dir(df.sparkSession)
-    merged = (df.select(key).mapInPandas(summarise, schema)
-              .groupBy("is_total", "key").agg(F.sum("n").alias("n"))
-              .checkpoint(eager=True))
-    total = merged.filter("is_total").select(F.sum("n")).scalar()
-    threshold = F.lit(min_share - slack / 2.0) * total
-    return (merged.filter(~F.col("is_total") & (F.col("n") >= threshold))
-            .select(F.col("key").alias(key), F.col("n").alias(out)))
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.05, out: str = "approx_rows") -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their row counts."""
+    least = min_share * df.count()
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= least)
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],

@@ -23,8 +23,7 @@ def approx_distinct_counties_per_state(county_reports: DataFrame) -> DataFrame:
 
 
 def approx_hot_states(county_reports: DataFrame, min_share: float = 0.05) -> DataFrame:
-    return sketches.heavy_hitters(county_reports, "state", min_share, slack=0.01,
-                                  out="approx_rows")
+    return sketches.heavy_hitters(county_reports, "state", min_share)
 
 
 def approx_state_confirmed_quantiles(county_reports: DataFrame) -> DataFrame:

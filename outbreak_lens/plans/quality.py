@@ -297,17 +297,22 @@ def state_weekly_growth(county_reports: DataFrame, origin: dt.date | None = None
 
     Windows are aligned to ``origin`` (default 2021-03-01).  The previous window is found by an
     equi-join on (state, window start - 7 days), so a window without a predecessor gets NULL;
-    growth is NULL when either value is NULL or the previous window had 0 new cases.
+    ``days_covered`` counts the days with new cases known.  Growth is NULL when either value is
+    NULL, either window is only partly covered, or the previous window had 0 new cases.
     """
     origin = origin or dt.date(2021, 3, 1)
     daily = state_daily_new_cases(county_reports)
     offset = F.floor(F.datediff("date", F.lit(origin)) / F.lit(days)) * F.lit(days)
     weekly = (daily.withColumn("window_start", F.date_add(F.lit(origin), offset.cast("int")))
-              .groupBy("state", "window_start").agg(F.sum("new_cases").alias("new_cases")))
+              .groupBy("state", "window_start")
+              .agg(F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).cast("int").alias("days_covered")))
     previous = weekly.select("state", F.date_add("window_start", days).alias("window_start"),
-                             F.col("new_cases").alias("previous_new_cases"))
+                             F.col("new_cases").alias("previous_new_cases"),
+                             F.col("days_covered").alias("__before"))
+    whole = F.least("days_covered", F.coalesce("__before", F.lit(0))) == days
     return (weekly.join(previous, ["state", "window_start"], "left")
-            .withColumn("growth_pct", percent_change("new_cases", "previous_new_cases")))
+            .withColumn("growth_pct", F.when(whole, percent_change("new_cases", "previous_new_cases")))
+            .drop("__before"))
 
 
 def province_coordinate_conflicts(province_daily: DataFrame) -> DataFrame:
@@ -328,10 +333,10 @@ def province_coordinate_conflicts(province_daily: DataFrame) -> DataFrame:
 STATE_WEEKLY_GROWTH_SQL = f"""
 WITH d AS ({STATE_DAILY_NEW_CASES_SQL}),
 w AS (SELECT state, DATE '2021-03-01' + CAST(floor((date - DATE '2021-03-01') / 7) * 7 AS INTEGER) AS window_start,
-             CAST(sum(new_cases) AS BIGINT) AS new_cases
+             CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(count(*) AS INTEGER) AS days_covered
       FROM d GROUP BY 1, 2)
-SELECT cur.state, cur.window_start, cur.new_cases, prev.new_cases AS previous_new_cases,
-  CAST(round(CAST(CAST((cur.new_cases - prev.new_cases) / nullif(prev.new_cases, 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS growth_pct
+SELECT cur.state, cur.window_start, cur.new_cases, cur.days_covered, prev.new_cases AS previous_new_cases,
+  CASE WHEN cur.days_covered = 7 AND prev.days_covered = 7 THEN CAST(round(CAST(CAST((cur.new_cases - prev.new_cases) / nullif(prev.new_cases, 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END AS growth_pct
 FROM w cur LEFT JOIN w prev ON prev.state = cur.state AND prev.window_start = cur.window_start - 7
 """
 

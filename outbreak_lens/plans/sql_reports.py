@@ -7,7 +7,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outbreak_lens.operators.series import MAX_KEY_ROWS
 from outbreak_lens.plans.mortality import STAGED_COUNTRY_DAILY_SQL
 
 DEFAULT_AFTER = dt.date(2021, 4, 1)
@@ -35,21 +34,11 @@ GROUP BY country
 ORDER BY death_pct DESC NULLS LAST, country ASC
 """
 
-ROLLING_NEW_CASES_SPARK_SQL = """
-SELECT country, date,
-       ROUND(AVG(new_cases) OVER (PARTITION BY country ORDER BY date, new_cases
-                                  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS rolling_avg
-FROM country_daily
-WHERE date > :after
-ORDER BY country, date
-"""
-
-
-# The same report for countries too large for one task: rows are ordered per (country, day),
+# No task holds a whole country: rows are ordered per (country, day),
 # repeated rows collapse with their count, each day passes its last six rows to the next days
 # through a window over one row per (country, day), and repeated rows are expanded again in
 # blocks spread over tasks.
-ROLLING_NEW_CASES_BY_DAY_SPARK_SQL = """
+ROLLING_NEW_CASES_SPARK_SQL = """
 WITH runs AS (
   SELECT country, date, new_cases, COUNT(*) AS m
   FROM country_daily WHERE date > :after
@@ -99,11 +88,6 @@ FROM blocks LATERAL VIEW explode(sequence(1, CAST(least(100000, m - 6 - b * 1000
 ORDER BY country, date
 """
 
-LARGEST_COUNTRY_AFTER_SPARK_SQL = """
-SELECT COALESCE(MAX(n), 0) AS n
-FROM (SELECT COUNT(*) AS n FROM country_daily WHERE date > :after GROUP BY country)
-"""
-
 
 def sql_top_confirmed(spark: SparkSession, n: int = 10) -> DataFrame:
     """The ``n`` countries with the largest summed confirmed column (case-days), from the ``country_daily`` view."""
@@ -115,17 +99,13 @@ def sql_death_ranking(spark: SparkSession) -> DataFrame:
     return spark.sql(DEATH_RANKING_SPARK_SQL)
 
 
-def sql_rolling_new_cases(spark: SparkSession, after: dt.date = DEFAULT_AFTER,
-                          max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def sql_rolling_new_cases(spark: SparkSession, after: dt.date = DEFAULT_AFTER) -> DataFrame:
     """Seven-row mean of new cases per country over reports strictly after ``after``.
 
-    The filter runs before the window, so frames restart at the cut-off.  When a country has
-    more than ``max_key_rows`` kept rows the day-by-day formulation runs instead, so no task
-    holds a whole country; both give the same rows.
+    The filter runs before the window, so frames restart at the cut-off.  The statement works day
+    by day, so no task holds a whole country.
     """
-    largest = spark.sql(LARGEST_COUNTRY_AFTER_SPARK_SQL, args={"after": after}).first()["n"]
-    text = ROLLING_NEW_CASES_SPARK_SQL if largest <= max_key_rows else ROLLING_NEW_CASES_BY_DAY_SPARK_SQL
-    return spark.sql(text, args={"after": after})
+    return spark.sql(ROLLING_NEW_CASES_SPARK_SQL, args={"after": after})
 
 
 SQL_TOP_CONFIRMED_SQL = f"""

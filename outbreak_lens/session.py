@@ -12,6 +12,7 @@ import logging
 import os
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -19,8 +20,14 @@ log = logging.getLogger(__name__)
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "outbreak_lens",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A local session with adaptive execution on, UTC time and the web UI off."""
-    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+    """A session with adaptive execution on, UTC time and the web UI off.
+
+    It is local unless the application was submitted to a cluster.
+    """
+    builder = SparkSession.builder
+    if not SparkConf().contains("spark.master"):
+        builder = builder.master(f"local[{cores}]")
+    builder = (builder.appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -61,7 +68,8 @@ def work_root(spark: SparkSession) -> str:
 
 def run_root(spark: SparkSession, raw_root: str) -> str:
     """Output folder for runs over one raw folder; a rerun over the same input replaces its outputs."""
-    tag = hashlib.sha1(os.path.abspath(raw_root).encode()).hexdigest()[:12]
+    named = raw_root.rstrip("/") if "://" in raw_root else os.path.abspath(raw_root)
+    tag = hashlib.sha1(named.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/outbreak_lens/{tag}"
 
 

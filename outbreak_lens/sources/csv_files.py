@@ -83,7 +83,7 @@ def read_typed_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -
     values become NULL.  Raises ``ValueError`` naming the declared headers the file lacks.
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("enforceSchema", False).csv(path))
     missing = [h for h in headers.values() if h not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")

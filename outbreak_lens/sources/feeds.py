@@ -41,7 +41,7 @@ PARSED_COLUMNS = ("source_file", "line_no") + tuple(name for _, name, _ in FEED_
 def strip_cr(c: Column | str) -> Column:
     """The line without one trailing carriage return."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _body(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _plain_count(c: Column, signed: bool) -> Column:
     """``c`` as a long when it is exactly digits (optionally with a leading minus), else NULL."""
-    pattern = "^-?[0-9]+$" if signed else "^[0-9]+$"
+    pattern = "^-?[0-9]+\\z" if signed else "^[0-9]+\\z"
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
@@ -142,7 +142,7 @@ def _typed(value: Column, kind: str) -> Column:
     if kind == "count":
         return _plain_count(value, signed=True)
     if kind == "date":
-        return F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        return F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"),
                       F.try_to_date(value, "yyyy-MM-dd"))
     return F.when(value != "", value)
 
@@ -166,13 +166,13 @@ _INFER_ORDER = ("int", "bigint", "double", "date", "boolean", "string")
 
 def _matches(kind: str, v: Column) -> Column:
     if kind == "int":
-        return v.rlike("^[+-]?[0-9]+$") & v.try_cast("int").isNotNull()
+        return v.rlike("^[+-]?[0-9]+\\z") & v.try_cast("int").isNotNull()
     if kind == "bigint":
-        return v.rlike("^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()
+        return v.rlike("^[+-]?[0-9]+\\z") & v.try_cast("bigint").isNotNull()
     if kind == "double":
         return v.try_cast("double").isNotNull()
     if kind == "date":
-        return v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+        return v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z") & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
     if kind == "boolean":
         return F.lower(v).isin("true", "false")
     return F.lit(True)

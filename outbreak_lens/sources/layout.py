@@ -37,4 +37,5 @@ def partition_by_date(spark: SparkSession, country_daily: DataFrame, path: str)
 def partition_by_country(spark: SparkSession, country_profile: DataFrame, path: str) -> DataFrame:
     """Write the staged profiles with one directory per country and read them back."""
     write_partitioned(country_profile, path, "country")
-    return read_partitioned(spark, path, country_profile.schema)
+    # A blank name has the same folder as NULL; staged names are never NULL.
+    return read_partitioned(spark, path, country_profile.schema).fillna("", ["country"])

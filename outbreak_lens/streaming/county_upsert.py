@@ -1,7 +1,7 @@
 """Streaming upsert of county reports into the current table.
 
 County report files land in a folder in arrival order.  A file-source stream picks them up in
-micro-batches; each batch is merged into the date-partitioned current table with the same
+micro-batches; each batch is merged into the current table with the same
 latest-received-wins rule as the batch merge.  Progress lives in the checkpoint folder, so a
 restarted stream resumes after the last committed batch.  A batch that was running when the
 stream stopped is replayed with the same files, and because the merge is a per-key maximum,

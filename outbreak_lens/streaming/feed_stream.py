@@ -25,7 +25,8 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as its own partition, in place of an earlier run of the same batch."""
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
@@ -42,8 +43,8 @@ def start_feed_stream(spark: SparkSession, landing: str, rows_path: str, quarant
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch_partition(feeds.feed_file_rows(batch), rows_path, batch_id)
-            _write_batch_partition(feeds.quarantined_files(batch), quarantine_path, batch_id)
+            write_batch_partition(feeds.feed_file_rows(batch), rows_path, batch_id)
+            write_batch_partition(feeds.quarantined_files(batch), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 

@@ -49,14 +49,12 @@ def test_heavy_copies_and_sparse_days(spark, monkeypatch):
         assert _rows(got) == _rows(want), k
 
 
-def test_reports_take_the_same_rows_on_either_path(spark):
+def test_rolling_report_equals_a_plain_window(spark):
     cd = read_staged(spark, sf_dir("odd"), "country_daily")
-    fast = recovery.recovery_growth_unsorted(cd)
-    sliced = recovery.recovery_growth_unsorted(cd, max_key_rows=0)
-    assert _rows(fast) == _rows(sliced)
-    fast = recovery.country_rolling_recovered(cd)
-    sliced = recovery.country_rolling_recovered(cd, max_key_rows=0)
-    assert _rows(fast) == _rows(sliced)
+    ties = [F.col(c).asc_nulls_first() for c in cd.columns if c not in ("country", "date", "confirmed", "recovered")]
+    order = [F.col("date").asc_nulls_first(), F.col("confirmed"), F.col("recovered"), *ties]
+    plain = cd.withColumn("rolling_avg", series.trailing_mean("recovered", ["country"], order, 7))
+    assert _rows(recovery.country_rolling_recovered(cd)) == _rows(plain)
 
 
 def _sequential_smoothing(rows, alpha=0.3):
@@ -99,21 +97,25 @@ def test_day_sliced_smoothing_with_heavy_copies(spark):
     _close_rows(got, _sequential_smoothing(rows))
 
 
-def test_smoothed_report_is_the_same_on_either_path(spark):
-    from outbreak_lens.plans import epidemic
-    cd = read_staged(spark, sf_dir("odd"), "country_daily")
-    fast = [tuple(r) for r in epidemic.smoothed_new_cases(cd).collect()]
-    sliced = [tuple(r) for r in epidemic.smoothed_new_cases(cd, max_key_rows=0).collect()]
-    _close_rows(sliced, fast)
+def test_smoothing_with_many_values_on_one_day(spark):
+    rows = [("A", dt.date(2021, 3, 1), (i * 7919) % 5003) for i in range(3000)]
+    df = spark.createDataFrame(rows, "country string, date date, new_cases long")
+    got = [tuple(r) for r in ordered.day_sliced_smoothing(df, "country", "date", "new_cases").collect()]
+    _close_rows(got, _sequential_smoothing(rows))
+
+
+PLAIN_ROLLING_MEAN = """
+SELECT country, date, ROUND(AVG(new_cases) OVER (PARTITION BY country ORDER BY date, new_cases
+                            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS rolling_avg
+FROM country_daily WHERE date > DATE '2021-04-01'
+"""
 
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 def test_sql_rolling_mean_by_day_equals_the_window(spark, sf):
     from outbreak_lens.plans import sql_reports
     sql_reports.register_views({"country_daily": read_staged(spark, sf_dir(sf), "country_daily")})
-    plain = _rows(sql_reports.sql_rolling_new_cases(spark))
-    by_day = _rows(sql_reports.sql_rolling_new_cases(spark, max_key_rows=0))
-    assert plain == by_day
+    assert _rows(sql_reports.sql_rolling_new_cases(spark)) == _rows(spark.sql(PLAIN_ROLLING_MEAN))
 
 
 def test_sql_rolling_mean_by_day_with_heavy_copies(spark):
@@ -123,5 +125,4 @@ def test_sql_rolling_mean_by_day_with_heavy_copies(spark):
             + [(d + dt.timedelta(days=3), "A", 0, 0, 1)] * 8 + [(d, "B", 0, 0, 5)])
     df = spark.createDataFrame(rows, "date date, country string, confirmed long, recovered long, new_cases long")
     sql_reports.register_views({"country_daily": df})
-    assert (_rows(sql_reports.sql_rolling_new_cases(spark))
-            == _rows(sql_reports.sql_rolling_new_cases(spark, max_key_rows=0)))
+    assert _rows(sql_reports.sql_rolling_new_cases(spark)) == _rows(spark.sql(PLAIN_ROLLING_MEAN))

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from outbreak_lens.operators import merge
 from outbreak_lens.operators.merge import latest_rows
 from outbreak_lens.sources import feeds
 from outbreak_lens.sources.tables import read_raw
@@ -75,7 +77,7 @@ def test_weekly_counts_apply_the_allowance(spark, scratch):
     rows = [(1, "S", d, 1, dt.datetime(2021, 3, 4, tzinfo=UTC)),
             (1, "S", d, 1, dt.datetime(2021, 3, 4, tzinfo=UTC)),
             (2, "S", d, 1, dt.datetime(2021, 3, 22, tzinfo=UTC)),
-            (3, "S", d, 1, dt.datetime(2021, 3, 22, 0, 0, 1, tzinfo=UTC)),
+            (3, "S", d, 1, dt.datetime(2021, 3, 22, 0, 0, 0, 500_000, tzinfo=UTC)),
             (4, "T", dt.date(2021, 3, 8), 1, dt.datetime(2021, 4, 30, tzinfo=UTC))]
     landing, result, ckpt = (os.path.join(scratch, p) for p in ("landing", "result", "ckpt"))
     _county_rows(spark, rows[:2]).write.parquet(landing)
@@ -87,3 +89,40 @@ def test_weekly_counts_apply_the_allowance(spark, scratch):
         ("S", dt.date(2021, 3, 1), dt.date(2021, 3, 8), 3, 2, 1)]
     batch = weekly_states.weekly_counts(_county_rows(spark, rows)).collect()
     assert {(r["state"], r["reports"], r["dropped_late"]) for r in batch} == {("S", 3, 1), ("T", 0, 1)}
+
+
+def test_replayed_weekly_batch_changes_nothing(spark, scratch):
+    d, at = dt.date(2021, 3, 3), dt.datetime(2021, 3, 4, tzinfo=UTC)
+    batch = weekly_states.county_window_counts(_county_rows(spark, [(1, "S", d, 1, at), (2, "S", d, 1, at)]))
+    for batch_id in (0, 1, 1):
+        feed_stream.write_batch_partition(batch, os.path.join(scratch, "counts"), batch_id)
+    counts = spark.read.schema(weekly_states.COUNTS_SCHEMA).parquet(os.path.join(scratch, "counts"))
+    assert [(r["reports"], r["counties"]) for r in weekly_states.weekly_totals(counts).collect()] == [(4, 2)]
+
+
+def test_merge_stopped_before_the_switch_changes_nothing(spark, scratch, monkeypatch):
+    raw = read_raw(spark, sf_dir("odd"), "county_reports")
+    days = [r[0] for r in raw.select("date").distinct().orderBy("date").limit(6).collect()]
+    first, second = raw.filter(F.col("date").isin(days[:4])), raw.filter(F.col("date").isin(days[3:]))
+    table = os.path.join(scratch, "current")
+    merge.upsert_latest(spark, first, table)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_args, **_kwargs):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge.uuid, "uuid4", lambda: type("Name", (), {"hex": "stopped"}))
+        create = type(spark).createDataFrame
+        patch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: stop() if data else create(self, data, *a, **k))
+        with pytest.raises(Stopped):
+            merge.upsert_latest(spark, second, table)
+    assert os.path.isdir(f"{table}/data/generation=stopped")
+    read = lambda: sorted(merge.read_current(spark, table, raw.schema).collect(), key=repr)
+    assert read() == sorted(latest_rows(first).collect(), key=repr)
+    merge.upsert_latest(spark, second, table)
+    assert read() == sorted(latest_rows(raw.filter(F.col("date").isin(days))).collect(), key=repr)
+    merge.upsert_latest(spark, second, table)
+    assert read() == sorted(latest_rows(raw.filter(F.col("date").isin(days))).collect(), key=repr)
