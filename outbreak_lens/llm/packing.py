@@ -23,7 +23,10 @@ from outbreak_lens.llm.workers import map_batches
 
 
 def encode_documents(docs: DataFrame, folder: str, tokenizer: str | None = None, end: int = 0) -> DataFrame:
-    """Write and reread doc_id, ids (closed by ``end``), part, and ``before``, the part's ids ahead of them."""
+    """Write and reread doc_id, part, ``before`` (the part's ids ahead of the document's), n_ids, width and ids.
+
+    ``ids``, closed by ``end``, are little-endian numbers of ``width`` bytes each.
+    """
     tokenizer = tokenizer or tokenizer_path()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,15 +38,17 @@ def encode_documents(docs: DataFrame, folder: str, tokenizer: str | None = None,
             for lo, hi in text_runs(texts):
                 ids, lengths = encoder(tokenizer).encode_with_end(texts[lo:hi], end)
                 ends = np.cumsum(lengths)
-                offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+                width = 2 if ids.max() < 1 << 16 else 4
+                offsets = (np.concatenate([[0], ends]) * width).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(lo, hi - lo), "part": np.full(hi - lo, part, np.int64),
-                    "before": before + ends - lengths,
-                    "ids": pa.ListArray.from_arrays(offsets, pa.array(ids.view(np.int32)))})
+                    "before": before + ends - lengths, "n_ids": lengths, "width": np.full(hi - lo, width, np.int32),
+                    "ids": pa.Array.from_buffers(pa.binary(), hi - lo, [
+                        None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(f"<u{width}"))])})
                 before += int(ends[-1])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    map_batches(rows, encode, "doc_id long, part long, before long, ids array<int>").write.parquet(folder)
+    map_batches(rows, encode, "doc_id long, part long, before long, n_ids long, width int, ids binary").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -58,15 +63,18 @@ def pack_documents(docs: DataFrame, folder: str, length: int = 1024, tokenizer:
     stay in ``folder``.
     """
     encoded = encode_documents(docs, folder, tokenizer)
-    totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
+    totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.col("n_ids")).alias("total"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = totals.select("part", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("begin"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, lists = batch["at"].to_numpy(), batch["ids"]
-            offsets = lists.offsets.to_numpy().astype(np.int64)
-            ids, sizes = lists.values.to_numpy().view(np.uint32), np.diff(offsets)
+            if not batch.num_rows:
+                continue
+            at, sizes = batch["at"].to_numpy(), batch["n_ids"].to_numpy()
+            offsets = np.cumsum(sizes) - sizes
+            ids = np.concatenate([np.frombuffer(own.as_buffer(), f"<u{width}").astype(np.uint32)
+                                  for own, width in zip(batch["ids"], batch["width"].to_pylist())])
             pieces = (at + sizes - 1) // length - at // length + 1
             doc = np.repeat(np.arange(len(at)), pieces)
             sequence = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces) + (at // length)[doc]
@@ -77,13 +85,11 @@ def pack_documents(docs: DataFrame, folder: str, length: int = 1024, tokenizer:
                    "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in zip(lo, hi)], np.int64),
                    "doc_tokens": sizes[doc], "sequence_id": sequence, "offset": (at[doc] + start) % length}
             if with_ids:
-                bounds = np.concatenate([lo[:1], hi]) - (lo[0] if len(lo) else 0)
-                out["ids"] = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(
-                    ids[lo[0]:hi[-1]].view(np.int32)) if len(lo) else pa.array([], pa.int32()))
+                out["ids"] = pa.ListArray.from_arrays(pa.array(np.append(lo, hi[-1]).astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.record_batch(out)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    placed = encoded.join(F.broadcast(begins), "part").select("doc_id", (F.col("begin") + F.col("before")).alias("at"), "ids")
+    placed = encoded.join(F.broadcast(begins), "part").select("doc_id", (F.col("begin") + F.col("before")).alias("at"), "n_ids", "width", "ids")
     return map_batches(placed, cut, schema + ", ids array<int>" * with_ids)
 
 
