@@ -40,6 +40,8 @@ PIECE = 512
 MAX_SHARED = 8
 #: Cost of comparing two sets, in postings.
 VERIFY_COST = 4
+#: Shared shingles of a set that are counted at once, to bound memory.
+MET_AT_ONCE = 1 << 20
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -254,14 +256,14 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     back[order] = np.arange(len(order))
     ends = np.cumsum(sizes)
     for i in range(1, n):
-        at = back[ends[i] - sizes[i]:ends[i]]
-        first = begins[token[at]]
-        earlier = at - first
-        total = int(earlier.sum())
-        if not total:
-            continue
-        steps = np.arange(total) - np.repeat(np.cumsum(earlier) - earlier, earlier)
-        common = np.bincount(holders[np.repeat(first, earlier) + steps], minlength=i)
+        own = back[ends[i] - sizes[i]:ends[i]]
+        common = np.zeros(i, np.int64)
+        met = np.cumsum(own - begins[token[own]])
+        for at in np.split(own, np.searchsorted(met, np.arange(MET_AT_ONCE, met[-1], MET_AT_ONCE))):
+            first = begins[token[at]]
+            earlier = at - first
+            steps = np.arange(int(earlier.sum())) - np.repeat(np.cumsum(earlier) - earlier, earlier)
+            common += np.bincount(holders[np.repeat(first, earlier) + steps], minlength=i)
         linked = np.flatnonzero(common * 100 >= percent * (sizes[i] + sizes[:i] - common))
         if len(linked):
             joined = np.unique(root[linked])

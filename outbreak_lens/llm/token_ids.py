@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Parts remembered; beyond that the later half, where rare words are, is forgotten.
-MAX_PARTS = 800_000
+MAX_PARTS = 600_000
 #: Longer parts are forgotten with the batch that has them.
 LONG_PART = 200
 

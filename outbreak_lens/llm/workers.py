@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
@@ -35,8 +36,20 @@ def send_package(spark: SparkSession) -> None:
     _sent_to.add(context.applicationId)
 
 
+def free_unused_memory() -> None:
+    """Hand memory that this process no longer uses back to the system; a worker lives on for later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``rows.mapInArrow`` with this package at hand in the workers."""
+    """``rows.mapInArrow`` with this package at hand in the workers, which free their memory after each task."""
     send_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        free_unused_memory()
+
+    return rows.mapInArrow(run, schema)
