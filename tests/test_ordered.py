@@ -57,6 +57,13 @@ def test_rolling_report_equals_a_plain_window(spark):
     assert _rows(recovery.country_rolling_recovered(cd)) == _rows(plain)
 
 
+def test_recovery_growth_takes_the_same_rows_on_either_path(spark):
+    cd = read_staged(spark, sf_dir("odd"), "country_daily")
+    fast = recovery.recovery_growth_unsorted(cd)
+    sliced = recovery.recovery_growth_unsorted(cd, max_key_rows=0)
+    assert _rows(fast) == _rows(sliced)
+
+
 def _sequential_smoothing(rows, alpha=0.3):
     """Brute force: sort each country's rows by (date NULL first, value) and run the recursion."""
     out = []
