@@ -307,7 +307,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     texts = lookup_join(
         docs.withColumn("text_key", F.xxhash64("text")).withColumn("row_key", F.xxhash64("doc_id", "text_key")),
         chosen.select("part", "set_id", F.xxhash64("doc_id", "text_key").alias("row_key")), "row_key")
-    links = connected_components(_verified_links(texts.select("part", "set_id", "text"), width, percent))
+    verified = _verified_links(texts.select("part", "set_id", "text"), width, percent).checkpoint()
+    links = connected_components(verified)
     joined = sets.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = joined.withColumn("component", F.coalesce("component", "set_id"))
     groups = joined.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("rows"))
