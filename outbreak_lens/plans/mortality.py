@@ -7,10 +7,10 @@ date, not totals over time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outbreak_lens.functions import percent, scaled_ratio, scaled_ratio_or_zero
+from outbreak_lens.functions import day_number, percent, scaled_ratio, scaled_ratio_or_zero
 from outbreak_lens.operators.joins import lookup_join
 from outbreak_lens.operators.ranking import asc_nulls_first, desc_nulls_last, top_k
 
@@ -121,15 +121,14 @@ def lagged_case_fatality(country_daily: DataFrame, lag_days: int = 14) -> DataFr
 
     Deaths follow infections by weeks, so dividing today's deaths by today's cases understates
     fatality while an outbreak grows.  Each (country, date) takes its largest reported totals
-    (re-sent rows do not double count); the earlier day is looked up by calendar date with an
-    equi-join on (country, date), so missing days give NULL rather than a shifted row.  NULL
+    (re-sent rows do not double count); the earlier day is found by calendar date in a window
+    over the country's days, so missing days give NULL rather than a shifted row.  NULL
     when the earlier day is absent or had no confirmed cases; rounded to 2 decimals.
     """
     daily = (country_daily.filter(F.col("date").isNotNull()).groupBy("country", "date")
              .agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths")))
-    earlier = daily.select("country", F.date_add("date", lag_days).alias("date"),
-                           F.col("confirmed").alias("confirmed_earlier"))
-    return (daily.join(earlier, ["country", "date"], "left")
+    earlier = Window.partitionBy("country").orderBy(day_number("date")).rangeBetween(-lag_days, -lag_days)
+    return (daily.withColumn("confirmed_earlier", F.max("confirmed").over(earlier))
             .select("country", "date", "deaths", "confirmed", "confirmed_earlier",
                     percent("deaths", "confirmed_earlier").alias("lagged_fatality_pct")))
 

@@ -33,14 +33,13 @@ def duplicate_report_audit(country_daily: DataFrame) -> DataFrame:
 def flow_stock_consistency(country_daily: DataFrame) -> DataFrame:
     """Country-days whose reported new cases differ from the change in confirmed since the previous calendar day."""
     daily = (country_daily
-             .filter(F.col("date").isNotNull() & F.col("confirmed").isNotNull()
-                     & F.col("new_cases").isNotNull())
+             .dropna(subset=["country", "date", "confirmed", "new_cases"])
              .groupBy("country", "date")
              .agg(F.max("confirmed").alias("confirmed_d"), F.max("new_cases").alias("reported")))
-    prior = daily.select("country", F.date_add("date", 1).alias("date"),
-                         F.col("confirmed_d").alias("confirmed_prev"))
-    joined = daily.join(prior, ["country", "date"], "inner")
-    return (joined.select(
+    day_before = Window.partitionBy("country").orderBy(day_number("date")).rangeBetween(-1, -1)
+    with_prior = (daily.withColumn("confirmed_prev", F.max("confirmed_d").over(day_before))
+                  .filter(F.col("confirmed_prev").isNotNull()))
+    return (with_prior.select(
         "country", "date",
         F.col("reported").alias("reported_new_cases"),
         (F.col("confirmed_d") - F.col("confirmed_prev")).alias("confirmed_change"))
@@ -133,19 +132,19 @@ def county_late_arrivals(county_reports: DataFrame) -> DataFrame:
 def state_daily_new_cases(county_reports: DataFrame) -> DataFrame:
     """Daily new cases and deaths per state from county running totals, using each county-day's latest report.
 
-    Current rows are unique per (uid, date), so the previous-day lookup is a one-to-one join and
-    each county appears at most once per (state, date): the row count is the number of
-    distinct reporting counties.
+    Current rows are unique per (uid, date), so a window over a county's days holds at most one
+    row for the previous day, and each county appears at most once per (state, date): the row
+    count is the number of distinct reporting counties.
     """
     current = latest_rows(county_reports.select("uid", "date", "received_at", "confirmed",
                                                 "deaths", "state"))
-    prior = current.select("uid", F.date_add("date", 1).alias("date"),
-                           F.col("confirmed").alias("prev_confirmed"),
-                           F.col("deaths").alias("prev_deaths"))
-    changes = current.join(prior, ["uid", "date"], "inner").select(
-        "state", "date",
-        (F.col("confirmed") - F.col("prev_confirmed")).alias("new_cases"),
-        (F.col("deaths") - F.col("prev_deaths")).alias("new_deaths"))
+    day_before = Window.partitionBy("uid").orderBy(day_number("date")).rangeBetween(-1, -1)
+    changes = (current.dropna(subset=["uid", "date"])
+               .withColumn("__before", F.first(F.struct("confirmed", "deaths")).over(day_before))
+               .filter(F.col("__before").isNotNull())
+               .select("state", "date",
+                       (F.col("confirmed") - F.col("__before.confirmed")).alias("new_cases"),
+                       (F.col("deaths") - F.col("__before.deaths")).alias("new_deaths")))
     return changes.groupBy("state", "date").agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("reporting_counties"))
@@ -358,17 +357,15 @@ def county_case_doubling_time(county_reports: DataFrame) -> DataFrame:
     """
     current = latest_rows(county_reports.select("uid", "date", "received_at", "confirmed",
                                                 "deaths", "state")).filter(F.col("confirmed").isNotNull())
-    last = (current.groupBy("uid")
-            .agg(F.max(F.struct("date", "confirmed", "state")).alias("__last"))
-            .select("uid", F.col("__last.date").alias("last_date"),
-                    F.col("__last.confirmed").alias("last_confirmed"),
-                    F.col("__last.state").alias("state"))
+    latest = F.max(F.struct("date", "confirmed", "state")).over(Window.partitionBy("uid"))
+    days = (current.withColumn("__last", latest)
+            .select("uid", "date", "confirmed", F.col("__last.state").alias("state"),
+                    F.col("__last.date").alias("last_date"),
+                    F.col("__last.confirmed").alias("last_confirmed"))
             .filter(F.col("last_confirmed") > 0))
-    half = (current.join(last, "uid")
-            .filter((F.col("date") < F.col("last_date"))
-                    & (F.col("confirmed") * 2 <= F.col("last_confirmed")))
-            .groupBy("uid").agg(F.max("date").alias("half_date")))
-    return (last.join(half, "uid", "left")
+    at_half = (F.col("date") < F.col("last_date")) & (F.col("confirmed") * 2 <= F.col("last_confirmed"))
+    return (days.groupBy("uid", "state", "last_date", "last_confirmed")
+            .agg(F.max(F.when(at_half, F.col("date"))).alias("half_date"))
             .select("uid", "state", "last_date", "last_confirmed", "half_date",
                     F.datediff("last_date", "half_date").alias("doubling_days")))
 

@@ -7,7 +7,7 @@ header.  Every step is a Spark job over lines:
   each task one partial row;
 - lines meet their file's header through an equi-join on ``source_file`` against one row per
   file, which adaptive execution broadcasts when small and splits when one file is hot;
-- fields are cut with a quote-aware ``split`` (RFC 4180: commas inside quotes stay, doubled
+- fields are cut with a quote-aware pattern (RFC 4180: commas inside quotes stay, doubled
   quotes unescape) or, for the position-based readers, a plain ``split`` on every comma.
 """
 
@@ -108,17 +108,17 @@ def raw_line_country_totals(lines: DataFrame) -> DataFrame:
 
 # Header-bound reading (RFC 4180 quoting)
 
-# A comma is a field separator when an even number of quote characters follows it.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read forward once: quoted parts may hold commas.
+_FIELD = ',((?:[^",]++|"[^"]*+(?:"|\\z))*+)'
 
 
 def csv_fields(text: Column) -> Column:
-    """The RFC 4180 fields of one line: split on separators, then unquote quoted fields."""
+    """The RFC 4180 fields of one line, unquoted; a quote left open runs to the end of the line."""
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(f)
-    return F.transform(F.split(text, _SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)), unquote)
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
