@@ -1,9 +1,10 @@
 """Batch jobs: stage the raw tables, compute a subject's reports, publish each as Parquet.
 
 A job writes under ``out_root``: staged tables in ``staging/``, reports in ``analytics/``,
-partitioned layouts in ``layout/``.  Every write replaces its previous copy, so rerunning a
-job over the same input gives the same files.  A job returns its headline report as read back
-from what it published.
+partitioned layouts in ``layout/``.  ``stage_surveillance_tables`` and ``publish_all_reports``
+stage the raw tables anew; the jobs of one subject read what is staged and stage only tables
+that are missing, so they never replace a table that another job is reading.  Reports replace
+their previous copies.  A job returns its headline report as read back from what it published.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from outbreak_lens.plans import infection, mortality, recovery, regional, sql_re
 from outbreak_lens.plans import enrich
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.publish import publish, report_path
-from outbreak_lens.sources.staging import read_staged_table, stage_tables
+from outbreak_lens.sources.staging import is_staged, read_staged_table, stage_tables
 from outbreak_lens.sources.tables import STAGED_TABLES
 
 
@@ -34,11 +35,13 @@ def layout_root(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/layout"
 
 
-def _stage_and_read(spark: SparkSession, raw_root: str, out_root: str,
-                    names: Iterable[str]) -> dict[str, DataFrame]:
-    names = list(names)
-    stage_tables(spark, raw_root, staging_root(out_root), names)
-    return {n: read_staged_table(spark, staging_root(out_root), n) for n in names}
+def _staged(spark: SparkSession, raw_root: str, out_root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named staged tables; those that are missing are staged first."""
+    root, names = staging_root(out_root), list(names)
+    missing = [n for n in names if not is_staged(spark, root, n)]
+    if missing:
+        stage_tables(spark, raw_root, root, missing)
+    return {n: read_staged_table(spark, root, n) for n in names}
 
 
 def _publish_all(spark: SparkSession, out_root: str,
@@ -46,8 +49,8 @@ def _publish_all(spark: SparkSession, out_root: str,
     return [(name, publish(build(), analytics_root(out_root), name)) for name, build in reports]
 
 
-def _read_report(spark: SparkSession, out_root: str, name: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(report_path(analytics_root(out_root), name))
+def _read_report(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    return spark.read.parquet(report_path(analytics_root(out_root), name))
 
 
 def stage_surveillance_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
@@ -56,7 +59,7 @@ def stage_surveillance_tables(spark: SparkSession, raw_root: str, out_root: str)
 
 
 def death_analysis_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    t = _stage_and_read(spark, raw_root, out_root, ["country_daily", "country_profile"])
+    t = _staged(spark, raw_root, out_root, ["country_daily", "country_profile"])
     cd, cp = t["country_daily"], t["country_profile"]
     _publish_all(spark, out_root, [
         ("daily_death_pct", lambda: mortality.daily_death_pct(cd)),
@@ -65,24 +68,23 @@ def death_analysis_job(spark: SparkSession, raw_root: str, out_root: str) -> Dat
         ("highest_death_pct", lambda: mortality.highest_death_pct(cd)),
         ("top_deaths_per_capita", lambda: mortality.top_deaths_per_capita(cp)),
     ])
-    return _read_report(spark, out_root, "continent_death_pct", mortality.continent_death_pct(cd, cp))
+    return _read_report(spark, out_root, "continent_death_pct")
 
 
 def infection_rate_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    t = _stage_and_read(spark, raw_root, out_root, ["country_profile", "province_daily"])
+    t = _staged(spark, raw_root, out_root, ["country_profile", "province_daily"])
     cp, pd_ = t["country_profile"], t["province_daily"]
     _publish_all(spark, out_root, [
         ("cases_per_1000", lambda: infection.cases_per_1000(cp)),
         ("top_infection_rate", lambda: infection.top_infection_rate(cp)),
         ("region_infection_ranking", lambda: infection.region_infection_ranking(cp, pd_)),
     ])
-    return _read_report(spark, out_root, "region_infection_ranking",
-                        infection.region_infection_ranking(cp, pd_))
+    return (_read_report(spark, out_root, "region_infection_ranking")
+            .orderBy(F.col("confirmed_per_1000").desc_nulls_last(), "who_region"))
 
 
 def recovery_efficiency_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    t = _stage_and_read(spark, raw_root, out_root,
-                        ["country_profile", "global_daily", "country_daily"])
+    t = _staged(spark, raw_root, out_root, ["country_profile", "global_daily", "country_daily"])
     cp, gd, cd = t["country_profile"], t["global_daily"], t["country_daily"]
     _publish_all(spark, out_root, [
         ("recovery_pct", lambda: recovery.recovery_pct(cp)),
@@ -90,46 +92,46 @@ def recovery_efficiency_job(spark: SparkSession, raw_root: str, out_root: str) -
         ("recovery_growth", lambda: recovery.recovery_growth(cd)),
         ("peak_recovery_day", lambda: recovery.peak_recovery_day(cd)),
     ])
-    return _read_report(spark, out_root, "peak_recovery_day", recovery.peak_recovery_day(cd))
+    return _read_report(spark, out_root, "peak_recovery_day")
 
 
 def global_trend_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    gd = _stage_and_read(spark, raw_root, out_root, ["global_daily"])["global_daily"]
+    gd = _staged(spark, raw_root, out_root, ["global_daily"])["global_daily"]
     _publish_all(spark, out_root, [
         ("running_avg_new_cases", lambda: trends.running_avg_new_cases(gd)),
         ("spike_days", lambda: trends.spike_days(gd)),
         ("peak_death_dates", lambda: trends.peak_death_dates(gd)),
         ("monthly_death_growth", lambda: trends.monthly_death_growth(gd)),
     ])
-    return _read_report(spark, out_root, "monthly_death_growth", trends.monthly_death_growth(gd))
+    return _read_report(spark, out_root, "monthly_death_growth").orderBy("year", "month")
 
 
 def county_drilldown_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    cr = _stage_and_read(spark, raw_root, out_root, ["county_reports"])["county_reports"]
+    cr = _staged(spark, raw_root, out_root, ["county_reports"])["county_reports"]
     _publish_all(spark, out_root, [
         ("state_rollup", lambda: regional.state_rollup(cr)),
         ("top_affected_states", lambda: regional.top_affected_states(cr)),
         ("state_skew_summary", lambda: regional.state_skew_summary(cr)),
     ])
-    return _read_report(spark, out_root, "state_rollup", regional.state_rollup(cr))
+    return _read_report(spark, out_root, "state_rollup")
 
 
 def sql_reports_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     """Register every staged table as a view, publish the three SQL reports, return the death ranking."""
-    tables = _stage_and_read(spark, raw_root, out_root, [s.name for s in STAGED_TABLES])
+    tables = _staged(spark, raw_root, out_root, [s.name for s in STAGED_TABLES])
     sql_reports.register_views(tables)
     _publish_all(spark, out_root, [
         ("sql_top_confirmed", lambda: sql_reports.sql_top_confirmed(spark)),
         ("sql_rolling_new_cases", lambda: sql_reports.sql_rolling_new_cases(spark)),
         ("sql_death_ranking", lambda: sql_reports.sql_death_ranking(spark)),
     ])
-    ranking = _read_report(spark, out_root, "sql_death_ranking", sql_reports.sql_death_ranking(spark))
+    ranking = _read_report(spark, out_root, "sql_death_ranking")
     return ranking.orderBy(F.col("death_pct").desc_nulls_last(), F.col("country").asc())
 
 
 def partitioned_layout_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     """Lay the panel out by date and the profiles by country, then return large outbreaks with population."""
-    t = _stage_and_read(spark, raw_root, out_root, ["country_daily", "country_profile"])
+    t = _staged(spark, raw_root, out_root, ["country_daily", "country_profile"])
     cd, cp = t["country_daily"], t["country_profile"]
     root = layout_root(out_root)
     panel = layout.partition_by_date(spark, cd, f"{root}/country_daily_by_date")
@@ -143,7 +145,8 @@ def publish_all_reports(spark: SparkSession, raw_root: str, out_root: str) -> Da
     Staged inputs are persisted for the run, so each is read from storage once however many
     reports use it, and released at the end.
     """
-    tables = _stage_and_read(spark, raw_root, out_root, [s.name for s in STAGED_TABLES])
+    stage_surveillance_tables(spark, raw_root, out_root)
+    tables = {s.name: read_staged_table(spark, staging_root(out_root), s.name) for s in STAGED_TABLES}
     for df in tables.values():
         df.persist(StorageLevel.MEMORY_AND_DISK)
     cd, gd, cp = tables["country_daily"], tables["global_daily"], tables["country_profile"]

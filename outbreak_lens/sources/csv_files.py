@@ -3,17 +3,20 @@
 Columns bind by header name, never by position, so a reordered file or one with extra columns
 reads the same; a file lacking a declared column is an error.  Blank or unparseable fields
 become NULL.  A table is one CSV file or a folder of files that share one header layout.
+Quoted text may hold line breaks, so each file is read by one task: deliver a large table as a
+folder of many files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.sources.feeds import STANDARD_HEADER, strip_cr
-from outbreak_lens.sources.staging import STAGE_SUMMARY_SCHEMA, stage_frame
+from outbreak_lens.sources.staging import STAGE_SUMMARY_SCHEMA, read_staged_table, stage_frame
 from outbreak_lens.sources.tables import SPECS, STAGED_TABLES
 
 # The CSV header of each declared column, per table, as the daily feeds and snapshots name them.
@@ -49,6 +52,16 @@ CSV_HEADERS: dict[str, dict[str, str]] = {
         "recovered_per_100_cases": "Recovered / 100 Cases"},
 }
 
+# The file name of each table in a standard delivery.
+DELIVERY_FILES = {
+    "country_daily": "full_grouped.csv",
+    "global_daily": "day_wise.csv",
+    "country_profile": "worldometer_data.csv",
+    "province_daily": "covid_19_clean_complete.csv",
+    "county_reports": "usa_county_wise.csv",
+    "country_latest": "country_wise_latest.csv",
+}
+
 TEXT_COLUMNS = {"country", "who_region", "continent", "province", "iso2", "iso3", "fips",
                 "county", "state"}
 DOUBLE_COLUMNS = {"lat", "lon", "deaths_per_100_cases", "recovered_per_100_cases"}
@@ -70,7 +83,7 @@ def column_type(name: str) -> str:
 
 def _typed(value: Column, dtype: str) -> Column:
     if dtype == "string":
-        return value
+        return F.when(value != "", value)
     if dtype == "date":
         return F.try_to_date(F.trim(value), "yyyy-MM-dd")
     return F.trim(value).try_cast(dtype)
@@ -83,7 +96,8 @@ def read_typed_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -
     values become NULL.  Raises ``ValueError`` naming the declared headers the file lacks.
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").option("enforceSchema", False).csv(path))
+           .option("mode", "PERMISSIVE").option("enforceSchema", False)
+           .option("multiLine", True).option("lineSep", "\n").csv(path))
     missing = [h for h in headers.values() if h not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")
@@ -135,3 +149,23 @@ def stage_csv_tables(spark: SparkSession, csv_root: str, staging_root: str,
         typed = read_typed_csv(spark, path, CSV_HEADERS[spec.name])
         rows.append((spec.name, *stage_frame(typed, staging_root, spec)))
     return spark.createDataFrame(rows, STAGE_SUMMARY_SCHEMA)
+
+
+def stage_csv_delivery(spark: SparkSession, csv_root: str, staging_root: str) -> DataFrame:
+    """Stage all tables of a standard delivery folder; one row per table with what was staged.
+
+    Beside the row and fill counts, each row names the file and sums the staged running totals
+    of cases and deaths, so a delivery can be checked against its sender's figures.
+    """
+    summary = stage_csv_tables(spark, csv_root, staging_root, DELIVERY_FILES)
+
+    def totals(name: str) -> DataFrame:
+        staged = read_staged_table(spark, staging_root, name)
+        cases, deaths = ("total_cases", "total_deaths") if name == "country_profile" else ("confirmed", "deaths")
+        return staged.select(cases, deaths).agg(
+            F.lit(name).alias("table_name"), F.lit(DELIVERY_FILES[name]).alias("file_name"),
+            F.sum(cases).alias("confirmed_total"), F.sum(deaths).alias("deaths_total"))
+
+    sums = reduce(DataFrame.unionByName, map(totals, DELIVERY_FILES))
+    return summary.join(sums, "table_name").select(
+        "table_name", "file_name", "row_count", "filled_cells", "confirmed_total", "deaths_total")

@@ -52,6 +52,12 @@ def stage_tables(spark: SparkSession, raw_root: str, staging_root: str,
     return spark.createDataFrame(rows, STAGE_SUMMARY_SCHEMA)
 
 
+def is_staged(spark: SparkSession, staging_root: str, name: str) -> bool:
+    """Whether a staged table is there and was written to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged_path(staging_root, name)}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_staged_table(spark: SparkSession, staging_root: str, name: str) -> DataFrame:
     """A staged table as written by :func:`stage_tables`, columns in declared order."""
     return spark.read.parquet(staged_path(staging_root, name)).select(*SPECS[name].columns)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from outbreak_lens import __main__ as cli
 from tests.conftest import sf_dir
 
@@ -17,3 +19,8 @@ def test_write_a_report(spark, scratch):
     cli.main(["state_rollup", sf_dir("sf0.001"), "--write", out])
     back = spark.read.parquet(out)
     assert back.columns[:2] == ["state", "country"] and back.count() > 0
+
+
+def test_staging_a_delivery_needs_an_output_folder(scratch):
+    with pytest.raises(SystemExit):
+        cli.main(["stage-csv", scratch])

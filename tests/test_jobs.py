@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from outbreak_lens.plans import enrich, infection, jobs, mortality, recovery, regional
-from outbreak_lens.plans import sql_reports, trends
+from outbreak_lens.plans import sql_reports, totals, trends
+from outbreak_lens.sources.publish import report_path
 from outbreak_lens.sources.staging import STAGE_SURVEILLANCE_TABLES_SQL
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
@@ -57,6 +58,50 @@ def test_rerun_replaces_outputs(spark, scratch):
     assert files_before == files_after and len(files_after) == 20
 
 
+PUBLISHED = {
+    "daily_death_pct": mortality.DAILY_DEATH_PCT_SQL,
+    "global_death_pct": mortality.GLOBAL_DEATH_PCT_SQL,
+    "continent_death_pct": mortality.CONTINENT_DEATH_PCT_SQL,
+    "highest_death_pct": mortality.HIGHEST_DEATH_PCT_SQL,
+    "top_deaths_per_capita": mortality.TOP_DEATHS_PER_CAPITA_SQL,
+    "cases_per_1000": infection.CASES_PER_1000_SQL,
+    "top_infection_rate": infection.TOP_INFECTION_RATE_SQL,
+    "region_infection_ranking": infection.REGION_INFECTION_RANKING_SQL,
+    "recovery_pct": recovery.RECOVERY_PCT_SQL,
+    "global_rolling_recovered": recovery.GLOBAL_ROLLING_RECOVERED_SQL,
+    "recovery_growth": recovery.RECOVERY_GROWTH_SQL,
+    "peak_recovery_day": recovery.PEAK_RECOVERY_DAY_SQL,
+    "running_avg_new_cases": trends.RUNNING_AVG_NEW_CASES_SQL,
+    "spike_days": trends.SPIKE_DAYS_SQL,
+    "peak_death_dates": trends.PEAK_DEATH_DATES_SQL,
+    "monthly_death_growth": trends.MONTHLY_DEATH_GROWTH_SQL,
+    "state_rollup": regional.STATE_ROLLUP_SQL,
+    "top_affected_states": regional.TOP_AFFECTED_STATES_SQL,
+    "state_skew_summary": regional.STATE_SKEW_SUMMARY_SQL,
+    "country_death_pct": totals.COUNTRY_DEATH_PCT_SQL,
+}
+
+
+def test_every_published_report_reads_back_as_its_sql(spark, scratch):
+    root = sf_dir("sf0.001")
+    jobs.publish_all_reports(spark, root, scratch)
+    for name, sql in PUBLISHED.items():
+        assert_same_rows(spark.read.parquet(report_path(jobs.analytics_root(scratch), name)), sql, root)
+
+
+def test_subject_jobs_read_what_is_staged_and_stage_what_is_missing(spark, scratch):
+    root = sf_dir("sf0.001")
+    jobs.death_analysis_job(spark, root, scratch)
+    staged = os.path.join(scratch, "staging", "*", "*.parquet")
+    before = {f: os.path.getmtime(f) for f in glob.glob(staged)}
+    ranking = jobs.infection_rate_job(spark, root, scratch).collect()
+    after = {f: os.path.getmtime(f) for f in glob.glob(staged)}
+    assert before.items() < after.items()
+    assert {os.path.basename(os.path.dirname(f)) for f in after.keys() - before.keys()} == {"province_daily.parquet"}
+    rates = [(r["confirmed_per_1000"] is None, -(r["confirmed_per_1000"] or 0), r["who_region"]) for r in ranking]
+    assert rates == sorted(rates)
+
+
 def test_partition_by_date_round_trip_and_pruning(spark, scratch):
     from outbreak_lens.sources import layout
     from outbreak_lens.sources.tables import read_staged
