@@ -23,11 +23,15 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 KNOWN = {"assign": (ASSIGNED, 2, 8), "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16), "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32)}
 KINDS = [*KNOWN, "novel"]
 
-#: A string counts as near a sensitive word if it starts at most so many characters after it.
+#: A string counts as near if it starts at most so many characters after a sensitive word or the last string found.
 REACH = 60
 SENSITIVE = re.compile(r"(?:passw|pwd|secret|token|credential|private|auth|bearer|api.?key|access.?key|signature|client.?id|AKIA)",
                        re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+#: A private key between its marks, and the random bytes that the shortest one holds.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----((?:[^-]|-(?!----))*)-----END ")
+LEAST_KEY_BYTES = 32
 #: Surrounding characters that a candidate is compressed behind, and the novelty from which it is reported.
 SURROUNDINGS = 400
 LEAST_NOVELTY = 0.7
@@ -54,16 +58,19 @@ _PACK = zstandard.ZstdCompressor(level=19, dict_data=_DICTIONARY, write_content_
 Span = tuple[int, int, str]
 
 
+def added_bytes(string: str, around: str = "") -> int:
+    """Compressed bytes that a string adds to what stands around it."""
+    return len(_PACK.compress((around + string).encode())) - len(_PACK.compress(around.encode()))
+
+
 def novelty(candidate: str, before: str, after: str) -> float:
     """Compressed bytes that a string adds to its surroundings, per character.
 
     Random letters and digits add about 0.75, random hexadecimal digits half as much as a byte, so
     their share of the 4 bits they can carry is what counts for them.
     """
-    around = (before + "\n" + after + "\n").encode()
-    added = len(_PACK.compress(around + candidate.encode())) - len(_PACK.compress(around))
     width = 0.62 if re.fullmatch(r"[0-9a-fA-F]+", candidate) else 1.0
-    return added / len(candidate) / width
+    return added_bytes(candidate, before + "\n" + after + "\n") / len(candidate) / width
 
 
 def known_spans(text: str) -> list[Span]:
@@ -72,22 +79,32 @@ def known_spans(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
+def key_blocks(text: str) -> list[Span]:
+    """Private keys between BEGIN and END marks, whole; a placeholder in place of the key is none."""
+    return [(m.end(1) - len(m[1].lstrip()), m.start(1) + len(m[1].rstrip()), "novel") for m in KEY_BLOCK.finditer(text)
+            if added_bytes("".join(CANDIDATE.findall(m[1]))) >= LEAST_KEY_BYTES]
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """Incompressible strings near a sensitive word that no known span touches."""
-    found: list[Span] = []
-    taken = sorted(known)
+    """Private keys between their marks, and incompressible strings near a sensitive word that no known span touches.
+
+    A string near one that was found counts as near too, so a secret is followed over all its lines.
+    """
+    found = key_blocks(text)
+    taken = sorted(known + found)
     done = 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + REACH + 4096)):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
+        at, reach = max(done, word.end()), word.end() + REACH
+        while start := CANDIDATE.search(text, at, reach + LEAST_LENGTH):
+            m = CANDIDATE.match(text, start.start())
+            at = done = m.end()
             mixed = re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
             if not mixed or any(a < m.end() and m.start() < b for a, b, _ in taken):
                 continue
             before, after = text[max(0, m.start() - SURROUNDINGS):m.start()], text[m.end():m.end() + SURROUNDINGS]
             if novelty(m[0], before, after) >= LEAST_NOVELTY:
                 found.append((m.start(), m.end(), "novel"))
+                reach = m.end() + REACH
     return found
 
 

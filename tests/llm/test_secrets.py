@@ -1,5 +1,6 @@
 """Secrets in made-up texts; every credential here is invented for the test."""
 
+import base64
 import random
 import string
 
@@ -33,3 +34,16 @@ def test_masking_keeps_the_rest(spark):
     got = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
     assert got[1] == 'é token = "abc" then [secret] end' and got[3].endswith("Bearer [secret] ok")
     assert all(got[i] == TEXTS[i] for i in (4, 5, 6, 8, 9))
+
+
+def test_keys_of_many_lines_are_found_whole(spark):
+    # Invented bytes between the marks of a key, and an invented key on one long line; neither is real.
+    body = base64.encodebytes(random.Random(4).randbytes(1191)).decode().replace("\n", "")
+    lines = "\n".join(body[i:i + 64] for i in range(0, len(body), 64))
+    marks = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----\nThe end."
+    long = "".join(random.Random(5).choices(string.ascii_letters + string.digits, k=9000))
+    texts = [marks.format(lines), f"the private part:\n{lines[:-20]}", f"private {long} end", marks.format("put-your-own-key-here\n...")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert got[0] == marks.format("[secret]") and got[2] == "private [secret] end" and got[3] == texts[3]
+    assert set(got[1].removeprefix("the private part:\n").split("\n")) == {"[secret]"}
