@@ -79,6 +79,20 @@ def known_spans(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
+def without_copies(around: str, candidate: str) -> str:
+    """``around`` with blanks where it repeats a stretch of the candidate, as where a key is defined and then used."""
+    n = LEAST_LENGTH
+    there = {around[i:i + n] for i in range(len(around) - n + 1)}
+    shared = there.intersection(candidate[i:i + n] for i in range(len(candidate) - n + 1))
+    if not shared:
+        return around
+    kept = list(around)
+    for i in range(len(around) - n + 1):
+        if around[i:i + n] in shared:
+            kept[i:i + n] = " " * n
+    return "".join(kept)
+
+
 def key_blocks(text: str) -> list[Span]:
     """Private keys between BEGIN and END marks, whole; a placeholder in place of the key is none."""
     return [(m.end(1) - len(m[1].lstrip()), m.start(1) + len(m[1].rstrip()), "novel") for m in KEY_BLOCK.finditer(text)
@@ -101,7 +115,9 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             mixed = re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
             if not mixed or any(a < m.end() and m.start() < b for a, b, _ in taken):
                 continue
-            before, after = text[max(0, m.start() - SURROUNDINGS):m.start()], text[m.end():m.end() + SURROUNDINGS]
+            wide = SURROUNDINGS + LEAST_LENGTH
+            before = without_copies(text[max(0, m.start() - wide):m.start()], m[0])[-SURROUNDINGS:]
+            after = without_copies(text[m.end():m.end() + wide], m[0])[:SURROUNDINGS]
             if novelty(m[0], before, after) >= LEAST_NOVELTY:
                 found.append((m.start(), m.end(), "novel"))
                 reach = m.end() + REACH

@@ -47,3 +47,13 @@ def test_keys_of_many_lines_are_found_whole(spark):
     got = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
     assert got[0] == marks.format("[secret]") and got[2] == "private [secret] end" and got[3] == texts[3]
     assert set(got[1].removeprefix("the private part:\n").split("\n")) == {"[secret]"}
+
+
+def test_a_key_that_stands_twice_is_masked_twice(spark):
+    # The same invented key, said twice, and defined under a name and then used.
+    texts = [f"the authorization header was Bearer {RANDOM_KEY} ok\n" * 2,
+             f"export SHOP_SECRET_KEY={RANDOM_KEY}\ncurl -H 'Authorization: Bearer {RANDOM_KEY}' shop.example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert got[0] == texts[0].replace(RANDOM_KEY, "[secret]")
+    assert got[1].count("[secret]") == 2 and RANDOM_KEY not in got[1]
