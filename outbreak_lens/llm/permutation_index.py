@@ -3,8 +3,9 @@
 A vector is represented by the order in which it meets a fixed set of pivots, nearest first.
 Each block of vectors posts its orders in inverted files, one list per pivot with the vector and
 the pivot's place.  A query reads the lists of its own nearest pivots, which gives the footrule
-distance between its order and every vector's; the closest orders, and the block's longest
-vectors, are compared exactly.  Queries and vectors meet block by block, and each block returns
+distance between its order and every vector's.  Orders tell directions only, so their closeness
+counts by the vector's length, as an inner product does; the best by that measure, and the
+block's longest vectors, are compared exactly.  Queries and vectors meet block by block, and each block returns
 its best, so no task holds more than two blocks.
 """
 
@@ -22,7 +23,7 @@ from outbreak_lens.llm.workers import send_package
 #: Pivots are this many vectors, chosen by a hash of their ids; ORDER of them represent a vector.
 PIVOTS, ORDER = 256, 64
 #: Share of a block, and least number of vectors, that are compared exactly.
-RERANKED, LEAST_RERANKED = 0.12, 256
+RERANKED, LEAST_RERANKED = 0.12, 1024
 LONGEST = 64
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 
@@ -72,10 +73,11 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """For each query, the best ``k`` vectors found in the block, as (query id, ids, inner products)."""
     files = PivotFiles(vectors, pivots)
     share = min(files.n, max(math.ceil(RERANKED * files.n), LEAST_RERANKED))
-    longest = np.argsort(-np.einsum("ij,ij->i", vectors, vectors), kind="stable")[:LONGEST]
+    lengths = np.linalg.norm(vectors, axis=1)
+    longest = np.argsort(-lengths, kind="stable")[:LONGEST]
     found = []
     for query_id, query, order in zip(query_ids, queries, pivot_orders(queries, pivots)):
-        near = np.argpartition(-files.closeness(order), share - 1)[:share]
+        near = np.argpartition(-files.closeness(order) * lengths, share - 1)[:share]
         near = np.union1d(near, longest)
         near = near[ids[near] != query_id]
         scores = vectors[near] @ query
@@ -98,6 +100,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     vectors, queries = (t.where(F.size("embedding") == size).dropDuplicates(["vec_id"]) for t in clean)
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([row.embedding for row in chosen]).reshape(len(chosen), size)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     vector_blocks, query_blocks = (max(1, math.ceil(rows / most)) for rows, most in
                                    ((n, BLOCK_VECTORS), (queries.count(), BLOCK_QUERIES)))
 

@@ -32,6 +32,20 @@ def test_recall_on_shapeless_vectors(spark, monkeypatch):
         assert all(abs(s - vectors[q] @ vectors[i]) < 1e-9 for i, s in got) and got == sorted(got, key=lambda x: (-x[1], x[0]))
 
 
+def test_recall_on_vectors_of_mixed_length(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(4000, 64))
+    data *= np.exp(rng.normal(size=(4000, 1)) / 2) / np.linalg.norm(data, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    by_query = {}
+    for row in nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect():
+        by_query.setdefault(row.query_id, set()).add(row.vec_id)
+    scores = data @ data.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(got & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q, got in by_query.items()]
+    assert len(by_query) == 200 and np.mean(hits) >= 0.95
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [None, 1.0]), (6, [nan, 1.0]),
