@@ -1,8 +1,9 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-The first pass looks at each block alone: its share of text inside links, its length and its
-share of function words decide whether it is content, boilerplate or, if short, undecided.  In
-the second pass an undecided block takes the label of its nearest decided neighbours.  What the
+The first pass looks at each block alone: many links make it boilerplate, and many function words
+make a longer one content; short blocks and those with few function words are undecided.  In the
+second pass an undecided block takes the label of its nearest decided neighbours; on a page where
+no block is content by itself, as in a language without these words, the longer ones are.  What the
 markup itself names as a menu, footer, advert and the like is left out, and what it names as the
 article is content unless it consists of links.
 """
@@ -101,7 +102,7 @@ class _Blocks(HTMLParser):
 
 
 def label(text: str, linked: int, in_article: bool) -> bool | None:
-    """First pass: True for content, False for boilerplate, None for a block too short to tell."""
+    """First pass: True for content, False for boilerplate, None for a block too short or with too few function words to tell."""
     links = linked / len(text)
     if in_article:
         return links <= ARTICLE_LINKS_MOST
@@ -111,7 +112,7 @@ def label(text: str, linked: int, in_article: bool) -> bool | None:
         return None
     words = text.lower().split()
     stop_words = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
-    return stop_words >= (STOP_WORDS_SOME if len(text) > LONG else STOP_WORDS_MANY)
+    return stop_words >= (STOP_WORDS_SOME if len(text) > LONG else STOP_WORDS_MANY) or None
 
 
 def settle(labels: list[bool | None]) -> list[bool]:
@@ -134,7 +135,10 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(_OPEN_TAG_AT_END.sub("", html or ""))
     parser.close()
-    keep = settle([label(*block) for block in parser.blocks])
+    labels = [label(*block) for block in parser.blocks]
+    if True not in labels:
+        labels = [len(text) >= SHORT or None if known is None else known for (text, *_), known in zip(parser.blocks, labels)]
+    keep = settle(labels)
     return "\n\n".join(text for (text, *_), kept in zip(parser.blocks, keep) if kept)
 
 

@@ -1,6 +1,9 @@
 """Main text of small made-up pages."""
 
+import re
+
 from outbreak_lens.llm.main_text import extract_main_text, main_text, settle
+from tests.conftest import sf_dir
 
 LONG = "This is the story of a town that was on the river, and of the people who had to be there when it rose. " * 3
 
@@ -19,6 +22,22 @@ def test_rules_without_article():
     assert main_text(page).split("\n\n") == [LONG.strip(), "Next.", LONG.strip()]
 
 
+def test_text_with_few_function_words_goes_with_its_neighbours():
+    names = "Anna Berg, Carl Dahl, Eva Falk, Georg Holm, Ida Jung, Karl Lind, Maria Nord, Olaf Palm. " * 2
+    menu = "<div><a href=1>Home</a> <a href=2>About us</a></div>"
+    assert main_text(f"<body>{menu}<p>{LONG}</p><p>{names}</p><p>{LONG}</p>{menu}").split("\n\n") == [LONG.strip(), names.strip(), LONG.strip()]
+    assert main_text(f"<body>{menu}<p>{LONG}</p>{menu}<p>{names}</p>{menu}") == LONG.strip()
+    assert main_text(f"<body>{menu}<p>{names}</p>{menu}") == names.strip()
+
+
+def test_given_pages_without_article_tags(spark):
+    pages = [r.html for r in spark.read.parquet(f"{sf_dir('sf0.01')}/pages.parquet").select("html").collect() if r.html]
+    whole = [main_text(html) for html in pages]
+    bare = [main_text(re.sub(r"</?article\b[^>]*>", "", html)) for html in pages]
+    assert sum(map(len, bare)) >= 0.97 * sum(map(len, whole))
+    assert all(set(b.split("\n\n")) <= {"", *w.split("\n\n")} for b, w in zip(bare, whole))
+
+
 def test_undecided_blocks_take_the_nearest_label():
     assert settle([None, True, None, None, False, None, None]) == [True, True, True, False, False, False, False]
     assert settle([None, None]) == [False, False] and settle([]) == []
