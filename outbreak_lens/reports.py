@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import county, epidemic, ingest, jobs, quality, sql_reports
+from outbreak_lens.plans import care, county, curation, epidemic, ingest, jobs, quality, quality_gate, revisions, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import COUNTRY_DAILY, STAGED_TABLES, read_raw, read_staged, stage
@@ -244,6 +244,33 @@ def province_country_reconciliation(spark: SparkSession, raw_root: str) -> DataF
                                                    read_raw(spark, raw_root, "country_daily"))
 
 
+def state_totals_as_known(spark: SparkSession, raw_root: str) -> DataFrame:
+    return revisions.state_totals_as_known(read_raw(spark, raw_root, "county_reports"))
+
+
+def surveillance_quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
+    tables = {name: read_raw(spark, raw_root, name) for name in quality_gate.PLACES}
+    return quality_gate.surveillance_quality_gate(spark, tables, f"{run_root(spark, raw_root)}/gate")
+
+
+def curate_country_panel(spark: SparkSession, raw_root: str) -> DataFrame:
+    return curation.curate_country_panel(spark, read_raw(spark, raw_root, "country_daily"),
+                                         read_raw(spark, raw_root, "country_profile"),
+                                         f"{run_root(spark, raw_root)}/curated")
+
+
+# Tests and hospital beds
+
+def state_hospital_load(spark: SparkSession, raw_root: str) -> DataFrame:
+    return care.state_hospital_load(read_raw(spark, raw_root, "county_care_daily"),
+                                    read_raw(spark, raw_root, "county_profile"))
+
+
+def state_test_positivity(spark: SparkSession, raw_root: str) -> DataFrame:
+    return care.state_test_positivity(read_raw(spark, raw_root, "county_care_daily"),
+                                      read_raw(spark, raw_root, "county_profile"))
+
+
 # Jobs that publish: they write under the session's shared work folder and return their
 # headline report as read back from what they wrote.
 
@@ -318,6 +345,12 @@ def county_current_merge(spark: SparkSession, raw_root: str) -> DataFrame:
     return county.county_current_merge(spark, read_raw(spark, raw_root, "county_reports"), path)
 
 
+def county_incidence_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    return county.county_incidence_report(spark, read_raw(spark, raw_root, "county_reports"),
+                                          read_raw(spark, raw_root, "county_profile"),
+                                          jobs.analytics_root(run_root(spark, raw_root)))
+
+
 def approx_distinct_counties_per_state(spark: SparkSession, raw_root: str) -> DataFrame:
     return county.approx_distinct_counties_per_state(read_raw(spark, raw_root, "county_reports"))
 
@@ -352,6 +385,14 @@ def new_case_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
     return epidemic.new_case_forecast(read_raw(spark, raw_root, "country_daily"))
 
 
+def forecast_backtest(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.forecast_backtest(read_raw(spark, raw_root, "country_daily"))
+
+
+def outbreak_age_benchmark(spark: SparkSession, raw_root: str) -> DataFrame:
+    return epidemic.outbreak_age_benchmark(read_raw(spark, raw_root, "country_daily"))
+
+
 def country_wave_peaks(spark: SparkSession, raw_root: str) -> DataFrame:
     return epidemic.country_wave_peaks(_staged(spark, raw_root, "country_daily"))
 
