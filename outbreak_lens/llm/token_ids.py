@@ -37,6 +37,11 @@ def _byte_letters() -> dict[int, int]:
 _BYTE_LETTERS = _byte_letters()
 
 
+def byte_of_letter() -> dict[int, int]:
+    """The byte that each visible character of a byte-level vocabulary stands for."""
+    return {letter: byte for byte, letter in _BYTE_LETTERS.items()}
+
+
 def tokenizer_path(name: str = BYTE_TOKENIZER) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
