@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from outbreak_lens.operators.ordered import lag_one
-
 
 def ordered(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
@@ -43,25 +41,3 @@ def sample_z_score(value: str, digits: int = 2) -> Column:
     return F.round(
         F.try_divide(F.col(value) - F.avg(value).over(whole), F.stddev_samp(value).over(whole)),
         digits)
-
-
-MAX_KEY_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (a map-side-combined count over the key columns)."""
-    return int(df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
-
-
-def keyed_lag(df: DataFrame, key: str, day: str, order: Sequence[str], value: str, out: str,
-              max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
-    """``df`` plus ``out``: ``value`` of the preceding row within ``key`` in (day, order).
-
-    When every key fits in one task (at most ``max_key_rows`` rows) this is a plain window;
-    otherwise the day-sliced operator of :mod:`outbreak_lens.operators.ordered` gives the
-    same rows without sending a whole key to one task.
-    """
-    if largest_group(df, [key]) <= max_key_rows:
-        window_order = [F.col(day).asc_nulls_first()] + [F.col(c).asc() for c in order]
-        return df.withColumn(out, previous(value, [key], window_order))
-    return lag_one(df, key, day, order, value, out)

@@ -3,8 +3,7 @@
 Columns bind by header name, never by position, so a reordered file or one with extra columns
 reads the same; a file lacking a declared column is an error.  Blank or unparseable fields
 become NULL.  A table is one CSV file or a folder of files that share one header layout.
-Quoted text may hold line breaks, so each file is read by one task: deliver a large table as a
-folder of many files.
+Spark splits a large file over many tasks, unless quoted text in it holds line breaks.
 """
 
 from __future__ import annotations
@@ -89,20 +88,32 @@ def _typed(value: Column, dtype: str) -> Column:
     return F.trim(value).try_cast(dtype)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on over the end of a line: such a line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path, lineSep="\n").where(quotes % 2 == 1).isEmpty()
+
+
 def read_typed_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Read a headed CSV, binding ``headers`` (staged name -> CSV header) by name.
 
     Every field is read as text and converted to the declared type; blank or unparseable
     values become NULL.  Raises ``ValueError`` naming the declared headers the file lacks.
+    Files are read in splits; only if quoted text holds line breaks is each read as a whole.
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
            .option("mode", "PERMISSIVE").option("enforceSchema", False)
-           .option("multiLine", True).option("lineSep", "\n").csv(path))
-    missing = [h for h in headers.values() if h not in raw.columns]
+           .option("multiLine", has_quoted_line_breaks(spark, path)).option("lineSep", "\n").csv(path))
+    found = {c.removesuffix("\r"): c for c in raw.columns}  # lines may end in CR LF
+    missing = [h for h in headers.values() if h not in found]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")
-    return raw.select(*[_typed(F.col(f"`{h}`"), column_type(name)).alias(name)
-                        for name, h in headers.items()])
+
+    def text(header: str) -> Column:
+        field = F.col(f"`{found[header]}`")
+        return strip_cr(field) if header != found[header] else field
+
+    return raw.select(*[_typed(text(h), column_type(name)).alias(name) for name, h in headers.items()])
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

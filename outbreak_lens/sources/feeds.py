@@ -3,8 +3,8 @@
 A file is the set of lines sharing ``source_file``; its first line (lowest ``line_no``) is the
 header.  Every step is a Spark job over lines:
 
-- the header of each file is a grouped ``min_by``, combined map-side, so a huge file costs
-  each task one partial row;
+- the header of each file is found by its smallest line number and then fetched, so no text is
+  sorted or aggregated to find it;
 - lines meet their file's header through an equi-join on ``source_file`` against one row per
   file, which adaptive execution broadcasts when small and splits when one file is hot;
 - fields are cut with a quote-aware pattern (RFC 4180: commas inside quotes stay, doubled
@@ -46,9 +46,9 @@ def strip_cr(c: Column | str) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``source_file`` and its first line without the trailing CR."""
-    return (lines.groupBy("source_file")
-            .agg(F.min_by("line", "line_no").alias("__first"))
-            .select("source_file", strip_cr("__first").alias("header")))
+    first = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
+    return (lines.join(first, ["source_file", "line_no"])
+            .select("source_file", strip_cr("line").alias("header")).distinct())
 
 
 def _body(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -178,49 +178,46 @@ def _matches(kind: str, v: Column) -> Column:
     return F.lit(True)
 
 
+def _undeclared(names: Column, fields: Column) -> Column:
+    """A map of the fields under names that are not declared; of a repeated name, the first."""
+    def entry(name: Column, i: Column) -> Column:
+        wanted = (name != "") & ~name.isin(*DECLARED_COLUMNS) & (F.array_position(names, name) == i + 1)
+        return F.when(wanted, F.struct(name.alias("key"), F.get(fields, i).alias("value")))
+    return F.map_from_entries(F.array_compact(F.transform(names, entry)))
+
+
 def inferred_feed_read(lines: DataFrame) -> DataFrame:
-    """Every data line of every file with one column per header name, typed by inference.
+    """Every data line of every file, its declared columns typed by inference and all others in one map.
 
-    Each column takes the narrowest of int, bigint, double, date, boolean and string that all
-    its non-empty values parse as, as a CSV reader's schema inference would.  Files bind by
-    their own header; a file without a column gives NULL there.  The set of names and the
-    inferred types are small aggregates brought to the driver; the rows never are.
+    Each declared column takes the narrowest of int, bigint, double, date, boolean and string that
+    all its non-empty values parse as, as a CSV reader's schema inference would; one without values
+    is a string.  Files bind by their own header; a file without a column gives NULL there.  The
+    columns do not depend on the headers: whatever else a file holds is text in ``other_columns``,
+    by name.  Only the counts that decide the types come to the driver.
     """
-    headers = parse_headers(lines)
-    names_found = (headers.select(F.posexplode("names").alias("pos", "name"))
-                   .filter(F.col("name").isNotNull() & (F.col("name") != ""))
-                   .groupBy("name").agg(F.min("pos").alias("pos"))
-                   .orderBy("pos", "name").collect())
-    found = [r["name"] for r in names_found]
-    names = [d for d in DECLARED_COLUMNS if d in found] + [n for n in found if n not in DECLARED_COLUMNS]
-    body = _body(lines, headers.select("source_file", "header", "names"))
-    body = body.withColumn("__fields", csv_fields(F.col("text")))
-    def field(n: str) -> Column:
-        pos = F.array_position(F.col("names"), n).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
-    raw_cols = {n: field(n) for n in names}
-    values = body.select("source_file", "line_no",
-                         *[F.when(c != "", c).alias(f"__v{i}") for i, c in enumerate(raw_cols.values())])
-    checks = []
-    for i in range(len(names)):
+    headers = parse_headers(lines).drop("missing_columns")
+    body = _body(lines, headers).withColumn("__fields", csv_fields(F.col("text")))
+    numbers = range(len(DECLARED_COLUMNS))
+    raw = [F.when(F.col(f"__pos_{i}") > 0, F.try_element_at("__fields", F.col(f"__pos_{i}"))) for i in numbers]
+    values = body.select("source_file", "line_no", *[F.when(c != "", c).alias(f"__v{i}") for i, c in enumerate(raw)],
+                         _undeclared(F.col("names"), F.col("__fields")).alias("other_columns"))
+    checks = [F.count(f"__v{i}").alias(f"__n_{i}") for i in numbers]
+    for i in numbers:
         v = F.col(f"__v{i}")
-        for kind in _INFER_ORDER[:-1]:
-            checks.append(F.count_if(v.isNotNull() & ~_matches(kind, v)).alias(f"__bad_{i}_{kind}"))
-    bad = values.agg(*checks).first() if checks else None
-    typed = [F.col("source_file"), F.col("line_no")]
-    for i, n in enumerate(names):
-        kind = next(k for k in _INFER_ORDER if k == "string" or bad[f"__bad_{i}_{k}"] == 0)
+        checks += [F.count_if(v.isNotNull() & ~_matches(kind, v)).alias(f"__bad_{i}_{kind}") for kind in _INFER_ORDER[:-1]]
+    found = values.agg(*checks).first()
+    typed = []
+    for i, name in enumerate(DECLARED_COLUMNS):
+        kind = next(k for k in _INFER_ORDER if k == "string" or (found[f"__n_{i}"] and found[f"__bad_{i}_{k}"] == 0))
         v = F.col(f"__v{i}")
         if kind == "date":
-            cast = F.try_to_date(v, "yyyy-MM-dd")
+            v = F.try_to_date(v, "yyyy-MM-dd")
         elif kind == "boolean":
-            cast = F.lower(v) == "true"
-        elif kind == "string":
-            cast = v
-        else:
-            cast = v.try_cast(kind)
-        typed.append(cast.alias(n))
-    return values.select(*typed)
+            v = F.lower(v) == "true"
+        elif kind != "string":
+            v = v.try_cast(kind)
+        typed.append(v.alias(name))
+    return values.select("source_file", "line_no", *typed, "other_columns")
 
 
 DELIMITED_LINE_FIELDS_SQL = """

@@ -89,3 +89,21 @@ def test_inferred_csv_and_plain_text_lines(spark, scratch):
     _lines(clean, "Date,Country/Region,Confirmed,Rate\n2021-05-01,A,10,0.5\n2021-05-02,B,12,1.5\n")
     types = dict(csv_files.read_inferred_csv(spark, clean).dtypes)
     assert types["Confirmed"] == "int" and types["Rate"] == "double" and types["Country/Region"] == "string"
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("name,text", [("Plain", "Plain"), ('"Two\nlines, ""quoted"""', 'Two\nlines, "quoted"')])
+def test_large_files_are_split_unless_text_has_line_breaks(spark, scratch, end, name, text):
+    headers = csv_files.CSV_HEADERS["country_profile"]
+    lines = [",".join(headers.values())] + [f"{name},X,{i},1,1,1,1,1,1,1" for i in range(3000)]
+    path = os.path.join(scratch, "profiles.csv")
+    _lines(path, end.join(lines) + end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = csv_files.read_typed_csv(spark, path, headers)
+        tasks = df.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (tasks > 1) == (name == "Plain")
+    assert sorted(df.select("population").toPandas()["population"]) == list(range(3000))
+    assert {(r[0], r[1]) for r in df.select("country", "active_cases").distinct().collect()} == {(text, 1)}

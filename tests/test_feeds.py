@@ -137,8 +137,8 @@ def test_position_readers_match_duckdb(spark, sf):
 
 def test_inferred_read_types(spark):
     t = dt.datetime(2021, 5, 1, tzinfo=dt.timezone.utc)
-    data = [("a.csv", 1, "Date,Country/Region,Confirmed,Rate", t),
-            ("a.csv", 2, "2021-05-01,X,3,0.5", t),
+    data = [("a.csv", 1, 'Date,Country/Region,Confirmed,Recovered,Rate,"Rate",', t),
+            ("a.csv", 2, "2021-05-01,X,3,0.5,7,8,9", t),
             ("b.csv", 1, "Country/Region,Confirmed", t),
             ("b.csv", 2, "Y,99999999999", t)]
     lines = spark.createDataFrame(
@@ -146,6 +146,13 @@ def test_inferred_read_types(spark):
     df = feeds.inferred_feed_read(lines)
     types = dict(df.dtypes)
     assert types["Date"] == "date" and types["Confirmed"] == "bigint"
-    assert types["Rate"] == "double" and types["Country/Region"] == "string"
+    assert types["Recovered"] == "double" and types["Country/Region"] == types["Deaths"] == "string"
     rows = {r["line_no"] if r["source_file"] == "a.csv" else -1: r for r in df.collect()}
     assert rows[-1]["Date"] is None and rows[-1]["Confirmed"] == 99999999999
+    assert rows[2]["other_columns"] == {"Rate": "7"} and rows[-1]["other_columns"] == {}
+
+
+def test_headers_are_found_without_sorting_text(spark):
+    lines = spark.read.parquet(raw_path(sf_dir("sf0.01"), "report_lines"))
+    plan = feeds.file_headers(lines)._jdf.queryExecution().toString()
+    assert "min(line_no" in plan and "SortAggregate" not in plan and "min_by" not in plan

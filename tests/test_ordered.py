@@ -57,11 +57,13 @@ def test_rolling_report_equals_a_plain_window(spark):
     assert _rows(recovery.country_rolling_recovered(cd)) == _rows(plain)
 
 
-def test_recovery_growth_takes_the_same_rows_on_either_path(spark):
-    cd = read_staged(spark, sf_dir("odd"), "country_daily")
-    fast = recovery.recovery_growth_unsorted(cd)
-    sliced = recovery.recovery_growth_unsorted(cd, max_key_rows=0)
-    assert _rows(fast) == _rows(sliced)
+def test_lag_passes_missing_values_and_days_on(spark):
+    day = dt.date(2021, 3, 1)
+    rows = [(None, "A", 1, 7, None), (day, "A", 2, 3, 5), (day, "A", 2, 3, 5), (day, "A", 1, 9, None),
+            (day + dt.timedelta(5), "A", 0, 0, 8), (day, None, 4, 4, 1), (day, None, 4, 5, 2)]
+    df = spark.createDataFrame(rows, "date date, country string, confirmed long, recovered long, v long")
+    want = df.withColumn("x", series.previous("v", ["country"], _plain_order(df)))
+    assert _rows(ordered.lag_one(df, "country", "date", ORDER_COLS, "v", "x")) == _rows(want)
 
 
 def _sequential_smoothing(rows, alpha=0.3):

@@ -32,9 +32,11 @@ def test_columns_are_pruned_at_the_scan(spark):
                                                            "confirmed", "deaths"}
 
 
-def test_peak_recovery_day_shuffles_once(spark):
+def test_peak_recovery_day_spreads_countries_over_their_days(spark):
     plan = plan_text(reports.peak_recovery_day(spark, sf_dir("sf0.01")))
-    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.M)) == 1
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    # Only one row per day, and at most one candidate per task, are brought together by country.
+    assert len(dealt) == 4 and sum(keys.count("#") == 2 for keys in dealt) == 2, dealt
 
 
 def test_dimension_join_is_broadcast(spark):
