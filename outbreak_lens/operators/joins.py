@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 200_000
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``on``; broadcast ``dim`` only if it has at most ``max_broadcast_rows`` rows."""
     if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:

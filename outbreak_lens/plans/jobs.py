@@ -3,8 +3,9 @@
 A job writes under ``out_root``: staged tables in ``staging/``, reports in ``analytics/``,
 partitioned layouts in ``layout/``.  ``stage_surveillance_tables`` and ``publish_all_reports``
 stage the raw tables anew; the jobs of one subject read what is staged and stage only tables
-that are missing, so they never replace a table that another job is reading.  Reports replace
-their previous copies.  A job returns its headline report as read back from what it published.
+that are missing or whose raw files have changed.  Reports replace their previous copies.  A job
+returns its headline report as read back from what it published.  ``refresh_reports`` brings all
+standard reports up to date in a folder of the caller's choice.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from outbreak_lens.plans import infection, mortality, recovery, regional, sql_re
 from outbreak_lens.plans import enrich
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.publish import publish, report_path
-from outbreak_lens.sources.staging import is_staged, read_staged_table, stage_tables
-from outbreak_lens.sources.tables import STAGED_TABLES
+from outbreak_lens.sources.staging import files_state, is_staged, read_staged_table, read_state, stage_tables, write_state
+from outbreak_lens.sources.tables import STAGED_TABLES, raw_path
 
 
 def staging_root(out_root: str) -> str:
@@ -36,9 +37,9 @@ def layout_root(out_root: str) -> str:
 
 
 def _staged(spark: SparkSession, raw_root: str, out_root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The named staged tables; those that are missing are staged first."""
+    """The named staged tables; those that are missing or older than their raw files are staged first."""
     root, names = staging_root(out_root), list(names)
-    missing = [n for n in names if not is_staged(spark, root, n)]
+    missing = [n for n in names if not is_staged(spark, raw_root, root, n)]
     if missing:
         stage_tables(spark, raw_root, root, missing)
     return {n: read_staged_table(spark, root, n) for n in names}
@@ -139,45 +140,72 @@ def partitioned_layout_job(spark: SparkSession, raw_root: str, out_root: str) ->
     return enrich.large_outbreaks_with_population(panel, profiles)
 
 
-def publish_all_reports(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    """Stage all tables, publish the twenty standard reports, return (report_name, row_count).
-
-    Staged inputs are persisted for the run, so each is read from storage once however many
-    reports use it, and released at the end.
+#: Every standard report with the staged tables it is made from.
+STANDARD_REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "daily_death_pct": (mortality.daily_death_pct, ("country_daily",)),
+    "global_death_pct": (mortality.global_death_pct, ("country_daily",)),
+    "continent_death_pct": (mortality.continent_death_pct, ("country_daily", "country_profile")),
+    "highest_death_pct": (mortality.highest_death_pct, ("country_daily",)),
+    "top_deaths_per_capita": (mortality.top_deaths_per_capita, ("country_profile",)),
+    "cases_per_1000": (infection.cases_per_1000, ("country_profile",)),
+    "top_infection_rate": (infection.top_infection_rate, ("country_profile",)),
+    "region_infection_ranking": (infection.region_infection_ranking, ("country_profile", "province_daily")),
+    "recovery_pct": (recovery.recovery_pct, ("country_profile",)),
+    "global_rolling_recovered": (recovery.global_rolling_recovered, ("global_daily",)),
+    "recovery_growth": (recovery.recovery_growth, ("country_daily",)),
+    "peak_recovery_day": (recovery.peak_recovery_day, ("country_daily",)),
+    "running_avg_new_cases": (trends.running_avg_new_cases, ("global_daily",)),
+    "spike_days": (trends.spike_days, ("global_daily",)),
+    "peak_death_dates": (trends.peak_death_dates, ("global_daily",)),
+    "monthly_death_growth": (trends.monthly_death_growth, ("global_daily",)),
+    "state_rollup": (regional.state_rollup, ("county_reports",)),
+    "top_affected_states": (regional.top_affected_states, ("county_reports",)),
+    "state_skew_summary": (regional.state_skew_summary, ("county_reports",)),
+    "country_death_pct": (totals.country_death_pct, ("country_daily",)),
+}
+
+
+def _publish_standard(tables: dict[str, DataFrame], names: Iterable[str], folder: str) -> dict[str, int]:
+    """Publish the named standard reports; returns their row counts.
+
+    Tables are persisted for the run, so each is read from storage once however many reports use it.
     """
-    stage_surveillance_tables(spark, raw_root, out_root)
-    tables = {s.name: read_staged_table(spark, staging_root(out_root), s.name) for s in STAGED_TABLES}
     for df in tables.values():
         df.persist(StorageLevel.MEMORY_AND_DISK)
-    cd, gd, cp = tables["country_daily"], tables["global_daily"], tables["country_profile"]
-    pd_, cr = tables["province_daily"], tables["county_reports"]
     try:
-        written = _publish_all(spark, out_root, [
-            ("daily_death_pct", lambda: mortality.daily_death_pct(cd)),
-            ("global_death_pct", lambda: mortality.global_death_pct(cd)),
-            ("continent_death_pct", lambda: mortality.continent_death_pct(cd, cp)),
-            ("highest_death_pct", lambda: mortality.highest_death_pct(cd)),
-            ("top_deaths_per_capita", lambda: mortality.top_deaths_per_capita(cp)),
-            ("cases_per_1000", lambda: infection.cases_per_1000(cp)),
-            ("top_infection_rate", lambda: infection.top_infection_rate(cp)),
-            ("region_infection_ranking", lambda: infection.region_infection_ranking(cp, pd_)),
-            ("recovery_pct", lambda: recovery.recovery_pct(cp)),
-            ("global_rolling_recovered", lambda: recovery.global_rolling_recovered(gd)),
-            ("recovery_growth", lambda: recovery.recovery_growth(cd)),
-            ("peak_recovery_day", lambda: recovery.peak_recovery_day(cd)),
-            ("running_avg_new_cases", lambda: trends.running_avg_new_cases(gd)),
-            ("spike_days", lambda: trends.spike_days(gd)),
-            ("peak_death_dates", lambda: trends.peak_death_dates(gd)),
-            ("monthly_death_growth", lambda: trends.monthly_death_growth(gd)),
-            ("state_rollup", lambda: regional.state_rollup(cr)),
-            ("top_affected_states", lambda: regional.top_affected_states(cr)),
-            ("state_skew_summary", lambda: regional.state_skew_summary(cr)),
-            ("country_death_pct", lambda: totals.country_death_pct(cd)),
-        ])
+        reports = {name: STANDARD_REPORTS[name] for name in names}
+        return {name: publish(build(*[tables[t] for t in inputs]), folder, name) for name, (build, inputs) in reports.items()}
     finally:
         for df in tables.values():
             df.unpersist()
-    return spark.createDataFrame(written, "report_name string, row_count bigint")
+
+
+def publish_all_reports(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Stage all tables, publish the twenty standard reports, return (report_name, row_count)."""
+    stage_surveillance_tables(spark, raw_root, out_root)
+    tables = {s.name: read_staged_table(spark, staging_root(out_root), s.name) for s in STAGED_TABLES}
+    written = _publish_standard(tables, STANDARD_REPORTS, analytics_root(out_root))
+    return spark.createDataFrame(list(written.items()), "report_name string, row_count bigint")
+
+
+def refresh_reports(spark: SparkSession, raw_root: str, out_root: str, folder: str) -> DataFrame:
+    """Bring the standard reports in ``folder`` up to date with the raw tables.
+
+    Tables whose raw files changed are staged anew, and only reports that use one of them, or were
+    never published in ``folder``, are computed.  What each report was made from is kept there once
+    all are written, so a run that stops half-way is made up for by the next.  One row per report:
+    report_name, recomputed and row_count.
+    """
+    states = {s.name: files_state(spark, raw_path(raw_root, s.name)) for s in STAGED_TABLES}
+    wanted = {name: " ".join(states[t] for t in inputs) for name, (_, inputs) in STANDARD_REPORTS.items()}
+    known = read_state(spark, f"{folder}/_made_from")
+    due = [name for name in STANDARD_REPORTS if known.get(name) != wanted[name]]
+    if due:
+        inputs = sorted({t for name in due for t in STANDARD_REPORTS[name][1]})
+        _publish_standard(_staged(spark, raw_root, out_root, inputs), due, folder)
+        write_state(spark, f"{folder}/_made_from", wanted)
+    rows = [(name, name in due, spark.read.parquet(report_path(folder, name)).count()) for name in STANDARD_REPORTS]
+    return spark.createDataFrame(rows, "report_name string, recomputed boolean, row_count bigint")
 
 
 def _count_sql(parts: list[tuple[str, str]]) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from outbreak_lens.operators.joins import lookup_join
+
 #: Per table, the columns that name a place with its own running totals; None where a table has no dates.
 PLACES: dict[str, tuple[str, ...] | None] = {
     "country_daily": ("country",),
@@ -48,27 +50,31 @@ def broken_rules(columns: list[str], dated: bool) -> dict[str, Column]:
     return rules
 
 
-def with_earlier_peak(table: DataFrame, place: tuple[str, ...]) -> DataFrame:
-    """``table`` plus ``earlier_peak``: the largest confirmed total of the same place on any earlier date.
+def earlier_peaks(table: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """Per place and day on which a total fell: ``earlier_peak``, the place's largest total on any earlier date.
 
-    The running maximum runs over one row per place and day, and rows meet it by place and date,
-    so a place with very many rows is spread over its dates.
+    The running maximum runs over one row per place and day, and only days with a fall remain.
     """
-    daily = (table.where(F.col("date").isNotNull()).groupBy(*place, "date").agg(F.max("confirmed").alias("peak")))
+    daily = (table.where(F.col("date").isNotNull()).groupBy(*place, "date")
+             .agg(F.max("confirmed").alias("peak"), F.min("confirmed").alias("least")))
     earlier = Window.partitionBy(*place).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    peaks = daily.select(*[F.col(c).alias(f"__{c}") for c in (*place, "date")],
-                         F.max("peak").over(earlier).alias("earlier_peak")).dropna(subset=["earlier_peak"])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*place, "date")])
-    return table.join(peaks, same, "left").select(*table.columns, "earlier_peak")
+    return (daily.select(*[F.col(c).alias(f"__{c}") for c in (*place, "date")], "least",
+                         F.max("peak").over(earlier).alias("earlier_peak"))
+            .where("least < earlier_peak").drop("least"))
 
 
-def checked_rows(table: DataFrame, place: tuple[str, ...] | None) -> DataFrame:
-    """``table`` plus ``broken_rules``, the names of the rules each row breaks, in alphabetical order."""
-    rules = broken_rules(table.columns, dated=place is not None)
-    names = F.array_compact(F.array(*[F.when(rules[name], name) for name in sorted(rules)]))
-    if place is not None:
-        return with_earlier_peak(table, place).select(*table.columns, names.alias("broken_rules"))
-    return table.withColumn("broken_rules", names)
+def checked_rows(table: DataFrame, peaks: DataFrame | None) -> DataFrame:
+    """``table`` plus ``broken_rules``, the names of the rules each row breaks, in alphabetical order.
+
+    ``peaks`` are the table's :func:`earlier_peaks`, or None if it has no dates.
+    """
+    rules = broken_rules(table.columns, dated=peaks is not None)
+    names = F.array_compact(F.array(*[F.when(rules[name], name) for name in sorted(rules)])).alias("broken_rules")
+    if peaks is None:
+        return table.select("*", names)
+    keys = [c for c in peaks.columns if c.startswith("__")]
+    same = reduce(lambda a, b: a & b, [F.col(key[2:]).eqNullSafe(F.col(key)) for key in keys])
+    return lookup_join(table, peaks, same, "left").select(*table.columns, names)
 
 
 def read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: str) -> DataFrame:
@@ -83,9 +89,14 @@ def read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: st
 
 def gate_table(table: DataFrame, place: tuple[str, ...] | None, path: str) -> None:
     """Check ``table`` and write it to ``path`` by outcome, replacing the previous copy."""
+    peaks = None if place is None else earlier_peaks(table, place).persist()
     outcome = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
-    (checked_rows(table, place).withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    try:
+        (checked_rows(table, peaks).withColumn("outcome", outcome)
+         .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    finally:
+        if peaks is not None:
+            peaks.unpersist()
 
 
 def _failures(spark: SparkSession, name: str, path: str, table: DataFrame, dated: bool) -> DataFrame:

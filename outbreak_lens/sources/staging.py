@@ -17,6 +17,7 @@ from outbreak_lens.sources.tables import (
     TableSpec,
     fill_expressions,
     fillable_columns,
+    raw_path,
     read_raw,
 )
 
@@ -27,9 +28,41 @@ def staged_path(staging_root: str, name: str) -> str:
     return f"{staging_root.rstrip('/')}/{name}.parquet"
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file of the dataset at ``path`` is added, removed or replaced.
+
+    It is taken from the files' names, sizes and times; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.sum(F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)"))
+    return "{} files {}".format(*files.agg(F.count("path"), digest).first())
+
+
+def _state_path(staging_root: str, name: str) -> str:
+    return f"{staging_root.rstrip('/')}/sources/{name}"
+
+
+def write_state(spark: SparkSession, path: str, states: dict[str, str]) -> None:
+    """Keep named states at ``path``, replacing earlier ones."""
+    spark.createDataFrame(list(states.items()), "name string, state string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def read_state(spark: SparkSession, path: str) -> dict[str, str]:
+    """The states kept at ``path``; none if they were never written to the end."""
+    if not _finished(spark, path):
+        return {}
+    return {row["name"]: row["state"] for row in spark.read.schema("name string, state string").json(path).collect()}
+
+
 def stage_table(spark: SparkSession, raw_root: str, staging_root: str, spec: TableSpec) -> tuple[int, int]:
-    """Write one staged table (replacing any previous copy); returns (rows, NULL cells filled)."""
-    return stage_frame(read_raw(spark, raw_root, spec.name), staging_root, spec)
+    """Write one staged table (replacing any previous copy); returns (rows, NULL cells filled).
+
+    The state of the raw files is kept beside it, so :func:`is_staged` can tell when they change.
+    """
+    state = files_state(spark, raw_path(raw_root, spec.name))
+    counts = stage_frame(read_raw(spark, raw_root, spec.name), staging_root, spec)
+    write_state(spark, _state_path(staging_root, spec.name), {spec.name: state})
+    return counts
 
 
 def stage_frame(raw: DataFrame, staging_root: str, spec: TableSpec) -> tuple[int, int]:
@@ -52,12 +85,17 @@ def stage_tables(spark: SparkSession, raw_root: str, staging_root: str,
     return spark.createDataFrame(rows, STAGE_SUMMARY_SCHEMA)
 
 
-def is_staged(spark: SparkSession, staging_root: str, name: str) -> bool:
-    """Whether a staged table is there and was written to its end."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged_path(staging_root, name)}/_SUCCESS")
+def _finished(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def is_staged(spark: SparkSession, raw_root: str, staging_root: str, name: str) -> bool:
+    """Whether a table was staged to its end from the raw files as they are now."""
+    staged = _finished(spark, staged_path(staging_root, name)) and read_state(spark, _state_path(staging_root, name))
+    return bool(staged) and staged[name] == files_state(spark, raw_path(raw_root, name))
+
+
 def read_staged_table(spark: SparkSession, staging_root: str, name: str) -> DataFrame:
     """A staged table as written by :func:`stage_tables`, columns in declared order."""
     return spark.read.parquet(staged_path(staging_root, name)).select(*SPECS[name].columns)

@@ -10,6 +10,7 @@ from outbreak_lens.plans import enrich, infection, jobs, mortality, recovery, re
 from outbreak_lens.plans import sql_reports, totals, trends
 from outbreak_lens.sources.publish import report_path
 from outbreak_lens.sources.staging import STAGE_SURVEILLANCE_TABLES_SQL
+from outbreak_lens.sources.tables import raw_path, read_raw
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
 
@@ -127,3 +128,17 @@ def test_partition_by_country_keeps_odd_names(spark, scratch):
     df = spark.createDataFrame(rows, "country string, continent string, population bigint")
     back = layout.partition_by_country(spark, df, os.path.join(scratch, "by_country"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_a_job_restages_only_tables_whose_raw_files_changed(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    for name in ("country_profile", "province_daily"):
+        read_raw(spark, sf_dir("sf0.001"), name).write.parquet(raw_path(raw, name))
+    before = jobs.infection_rate_job(spark, raw, out).collect()
+    staged = {name: set(glob.glob(f"{out}/staging/{name}.parquet/*")) for name in ("country_profile", "province_daily")}
+    profiles = read_raw(spark, sf_dir("sf0.001"), "country_profile").withColumn("total_cases", F.col("total_cases") * 2)
+    profiles.write.mode("overwrite").parquet(raw_path(raw, "country_profile"))
+    after = jobs.infection_rate_job(spark, raw, out).collect()
+    assert before != after
+    assert staged["province_daily"] == set(glob.glob(f"{out}/staging/province_daily.parquet/*"))
+    assert staged["country_profile"] != set(glob.glob(f"{out}/staging/country_profile.parquet/*"))

@@ -86,7 +86,8 @@ def test_gate_finds_falls_of_a_place_without_a_province(spark, scratch):
               "active bigint")
     rows = [(p, "A", None if d is None else DAY + dt.timedelta(d), c, 0, 0, c)
             for p, d, c in [(None, 0, 9), (None, 0, 5), (None, 2, 8), ("X", 2, 8), (None, 3, 9), (None, None, 1)]]
-    checked = quality_gate.checked_rows(spark.createDataFrame(rows, schema), ("province", "country"))
+    table = spark.createDataFrame(rows, schema)
+    checked = quality_gate.checked_rows(table, quality_gate.earlier_peaks(table, ("province", "country")))
     got = {(r["province"], r["date"], r["confirmed"]): r["broken_rules"] for r in checked.collect() if r["broken_rules"]}
     assert got == {(None, DAY + dt.timedelta(2), 8): ["falling_total"], (None, None, 1): ["missing_date"]}
 
