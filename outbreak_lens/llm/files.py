@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from outbreak_lens.session import work_root
 
@@ -18,6 +18,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """A list of files (path), spread over as many tasks as it has rows.
+
+    The number is given, as Spark would join tasks by the size of the list, not of the files.
+    """
+    return files.repartition(max(1, files.count()), "path")
+
+
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
     if scheme in ("s3a", "s3n"):

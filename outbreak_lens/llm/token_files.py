@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outbreak_lens.llm.files import new_file, new_folder, open_file
+from outbreak_lens.llm.files import new_file, new_folder, one_task_each, open_file
 from outbreak_lens.llm.simple8b import decode_block, encode_block
 from outbreak_lens.llm.token_ids import encoder, text_runs, tokenizer_path
 from outbreak_lens.llm.workers import map_batches
@@ -143,8 +143,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": ends - np.array(lengths),
                                        "n_tokens": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = files.select("path", "start").repartition(F.col("path"))
-    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(one_task_each(files.select("path", "start")), read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, tables: str) -> DataFrame:

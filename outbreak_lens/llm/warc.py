@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_lens.llm.files import new_file, new_folder, open_file
+from outbreak_lens.llm.files import new_file, new_folder, one_task_each, open_file
 from outbreak_lens.llm.workers import map_batches
 from outbreak_lens.operators.joins import lookup_join
 from outbreak_lens.session import ensure_checkpoint_dir
@@ -164,7 +164,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=[
                 "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return map_batches(files.select("path").repartition(F.col("path")), read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return map_batches(one_task_each(files.select("path")), read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

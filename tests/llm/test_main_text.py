@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from outbreak_lens.llm.main_text import extract_main_text, main_text, settle
 from tests.conftest import sf_dir
 
@@ -22,6 +24,17 @@ def test_rules_without_article():
     assert main_text(page).split("\n\n") == [LONG.strip(), "Next.", LONG.strip()]
 
 
+@pytest.mark.parametrize("page,expected", [
+    (f"<div class='page with-sidebar'><article><p>{LONG}</p><p>Short.</p></article><div class='sidebar'>{LONG}</div></div>", [LONG, "Short."]),
+    (f"<nav><a href=x>Menu</a></nav><div id='search-results'><h1>Title</h1><p>{LONG}</p></div>", ["Title", LONG]),
+    (f"<form action=x><main><p>{LONG}</p><input></main></form>", [LONG]),
+    (f"<article><p>{LONG}</p><p><a href=x>{LONG}</a></p><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></article>", [LONG, LONG]),
+    (f"<article><p>Short.</p></article><div class='comments'><article>{LONG * 4}</article></div>", ["Short."]),
+    (f"<article><p>Short.</p><div class='newsletter'>{LONG * 4}</div></article>", ["Short."])])
+def test_layouts(page, expected):
+    assert main_text(f"<body>{page}").split("\n\n") == [text.strip() for text in expected]
+
+
 def test_text_with_few_function_words_goes_with_its_neighbours():
     names = "Anna Berg, Carl Dahl, Eva Falk, Georg Holm, Ida Jung, Karl Lind, Maria Nord, Olaf Palm. " * 2
     menu = "<div><a href=1>Home</a> <a href=2>About us</a></div>"

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outbreak_lens.llm import simple8b, token_files
@@ -80,3 +81,14 @@ def test_packing(spark, scratch, library_ids):
     lengths = [len(r.ids) for r in sequences(pieces, 100).orderBy("sequence_id").collect()]
     assert all(n == 100 for n in lengths[:-1]) and (lengths[-1] == 100 or lengths[-1] & (lengths[-1] - 1) == 0)
     assert pack_documents(docs.limit(0), f"{scratch}/none").collect() == []
+
+
+def test_token_files_are_read_by_several_tasks(spark, scratch):
+    docs = spark.createDataFrame([(i, "a text") for i in range(60)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = write_token_files(docs, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    read = read_token_files(files)
+    assert read.select(F.spark_partition_id()).distinct().count() > 2 and read.count() == 60

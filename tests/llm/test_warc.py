@@ -3,6 +3,7 @@
 import hashlib
 
 import zstandard
+from pyspark.sql import functions as F
 
 from outbreak_lens.llm.warc import DICTIONARY_FRAME, read_archives, write_archives
 
@@ -36,3 +37,9 @@ def test_records_are_frames_behind_a_dictionary(spark, scratch):
     unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size])).decompressobj()
     first = unpack.decompress(data[8 + size:])
     assert first.startswith(b"WARC/1.1\r\n") and first.count(b"WARC/1.1") == 1 and unpack.unused_data
+
+
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "'x' as html").repartition(12)
+    records = read_archives(write_archives(pages, scratch))
+    assert records.select(F.spark_partition_id()).distinct().count() > 4 and records.count() == 60
