@@ -10,9 +10,10 @@ repeated keys never gather in one task before they are reduced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,21 +43,53 @@ def create_if_missing(spark: SparkSession, path: str, schema, partition_col: str
     writer.parquet(path)
 
 
-def _live_parts(spark: SparkSession, table_path: str, partition_type) -> DataFrame:
-    """The generation that holds each partition value's current rows."""
-    schema = T.StructType([T.StructField("step", T.LongType()), T.StructField("generation", T.StringType()),
-                           T.StructField("value", partition_type)])
-    create_if_missing(spark, f"{table_path}/manifest", schema)
-    entries = spark.read.schema(schema).parquet(f"{table_path}/manifest")
-    return entries.groupBy("value").agg(F.max(F.struct("step", "generation")).alias("live")).select("value", "live.*")
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the table's versions so far."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/versions")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return [int(name) for name in names if name.isdigit()]
 
 
-def _read_parts(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str,
-                parts: Iterable[Row]) -> DataFrame:
-    """The rows of ``parts``; the filter names folders, so no other is read."""
+def _live_parts(spark: SparkSession, table_path: str) -> tuple[int, dict]:
+    """The latest version and, for each partition value, the generation that holds its current rows."""
+    version = max(_versions(spark, table_path), default=0)
+    if not version:
+        return 0, {}
+    rows = spark.read.parquet(f"{table_path}/versions/{version}").collect()
+    return version, {row["value"]: row["generation"] for row in rows}
+
+
+def _commit(spark: SparkSession, table_path: str, version: int, live: dict, partition_type: T.DataType) -> bool:
+    """Make ``live`` the given version of the table, unless another merge has made that version meanwhile.
+
+    The list is written aside and then renamed, which fails if the name is taken, so readers see
+    a version whole or not at all.
+    """
+    schema = T.StructType([T.StructField("value", partition_type), T.StructField("generation", T.StringType())])
+    aside = f"{table_path}/versions/_{uuid.uuid4().hex}"
+    spark.createDataFrame(list(live.items()), schema).coalesce(1).write.parquet(aside)
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(path) for path in (aside, f"{table_path}/versions/{version}"))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    return True
+
+
+def _read_parts(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str, parts: dict) -> DataFrame:
+    """The rows of ``parts`` (partition value to generation); the filter names folders, so no other is read."""
     by_generation: dict[str, list] = {}
-    for part in parts:
-        by_generation.setdefault(part["generation"], []).append(part["value"])
+    for value, generation in parts.items():
+        by_generation.setdefault(generation, []).append(value)
     if not by_generation:
         return spark.createDataFrame([], schema)
     stored = T.StructType([*schema.fields, T.StructField("generation", T.StringType())])
@@ -71,39 +104,72 @@ def _read_parts(spark: SparkSession, table_path: str, schema: T.StructType, part
     return table.where(wanted).select(*schema.fieldNames())
 
 
+def _write_generation(spark: SparkSession, rows: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> str:
+    """Write ``rows`` as a new generation and return its name.
+
+    Range partitioning on (partition, key) spreads a busy partition value over several tasks while
+    keeping each task's files within few partition folders.  The partition count is fixed so that
+    small batches are not merged into a single writing task.
+    """
+    generation = uuid.uuid4().hex
+    (rows.repartitionByRange(shuffle_partitions(spark), partition_col, *keys)
+     .write.partitionBy(partition_col).parquet(f"{table_path}/data/generation={generation}"))
+    return generation
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str,
                   keys: Sequence[str] = COUNTY_KEYS, precedence: Sequence[str] = COUNTY_PRECEDENCE,
-                  partition_col: str = "date") -> None:
+                  partition_col: str = "date", most_generations: int = 100) -> None:
     """Merge ``batch`` into the current table at ``table_path`` so each key keeps its latest row.
 
     The table is partitioned by ``partition_col``, whose values are few enough to list (report
     dates).  Only the partitions the batch touches are read; their merged rows go to a new
-    generation folder, and one small manifest file, written last, makes that generation
-    current.  A merge that stops earlier leaves the table as it was, readers never see half
-    of one, and merging the same batch again changes nothing.  Folders of older generations
-    stay until the table's owner removes them.
+    generation folder, and a new version of the table's list of generations makes them current.  A
+    merge that stops earlier leaves the table as it was, readers never see half of one, and merging
+    the same batch again changes nothing.  Of two merges at the same time, the later one to finish
+    builds on the other's version, and merges again where both touched the same partitions.
+
+    With more than ``most_generations`` generations in use the table is compacted.  Folders that no
+    version needs any more stay until the table's owner removes them.
     """
     kind = batch.schema[partition_col].dataType
-    live = {part["value"]: part for part in _live_parts(spark, table_path, kind).collect()}
     touched = [row[0] for row in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    current = _read_parts(spark, table_path, batch.schema, partition_col, [live[v] for v in touched if v in live])
-    merged = latest_rows(current.unionByName(batch), keys, precedence)
-    # Range partitioning on (partition, key) spreads a busy partition value over several tasks
-    # while keeping each task's files within few partition folders.  The partition count is
-    # fixed so that small batches are not merged into a single writing task.
-    merged = merged.repartitionByRange(shuffle_partitions(spark), partition_col, *keys)
-    generation = uuid.uuid4().hex
-    merged.write.partitionBy(partition_col).parquet(f"{table_path}/data/generation={generation}")
-    step = max((part["step"] for part in live.values()), default=0) + 1
-    schema = T.StructType([T.StructField("step", T.LongType()), T.StructField("generation", T.StringType()),
-                           T.StructField("value", kind)])
-    entries = spark.createDataFrame([(step, generation, value) for value in touched], schema)
-    entries.coalesce(1).write.mode("append").parquet(f"{table_path}/manifest")
+    merged_with, generation = None, ""
+    while True:
+        version, live = _live_parts(spark, table_path)
+        before = {value: live[value] for value in touched if value in live}
+        if before != merged_with:
+            current = _read_parts(spark, table_path, batch.schema, partition_col, before)
+            merged = latest_rows(current.unionByName(batch), keys, precedence)
+            merged_with, generation = before, _write_generation(spark, merged, table_path, keys, partition_col)
+        live |= dict.fromkeys(touched, generation)
+        if _commit(spark, table_path, version + 1, live, kind):
+            break
+    if len(set(live.values())) > most_generations:
+        compact(spark, table_path, batch.schema, keys, partition_col)
+
+
+def compact(spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str] = COUNTY_KEYS,
+            partition_col: str = "date") -> None:
+    """Bring the table's current rows together in one generation, so reading it opens few files.
+
+    Partitions that a merge changes meanwhile keep the merge's rows.
+    """
+    _, found = _live_parts(spark, table_path)
+    if len(set(found.values())) < 2:
+        return
+    rows = _read_parts(spark, table_path, schema, partition_col, found)
+    generation = _write_generation(spark, rows, table_path, keys, partition_col)
+    while True:
+        version, live = _live_parts(spark, table_path)
+        live |= {value: generation for value, old in found.items() if live[value] == old}
+        if _commit(spark, table_path, version + 1, live, schema[partition_col].dataType):
+            return
 
 
 def read_current(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str = "date") -> DataFrame:
     """The current table with its columns in ``schema`` order, as of the last finished merge."""
-    live = _live_parts(spark, table_path, schema[partition_col].dataType).collect()
+    _, live = _live_parts(spark, table_path)
     return _read_parts(spark, table_path, schema, partition_col, live)

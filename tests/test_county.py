@@ -1,11 +1,13 @@
 """County current table (upsert) and the approximate county dashboards."""
 
+import datetime as dt
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from outbreak_lens.operators import merge
 from outbreak_lens.plans import county
 from outbreak_lens.sources.tables import read_raw
 from tests.conftest import sf_dir
@@ -34,6 +36,46 @@ def test_current_merge_is_batch_order_independent_and_idempotent(spark, scratch)
     assert sorted(again.collect(), key=repr) == whole
 
 
+def _made_up_reports(spark, uid, days):
+    return spark.createDataFrame([(uid, dt.date(2021, 3, 1) + dt.timedelta(d), uid * 100 + d, 0, dt.datetime(2022, 1, 1)) for d in days],
+                                 "uid long, date date, confirmed long, deaths long, received_at timestamp")
+
+
+def _uid_days(df):
+    return sorted((r["uid"], (r["date"] - dt.date(2021, 3, 1)).days) for r in df.collect())
+
+
+def test_many_small_merges_are_compacted(spark, scratch):
+    for uid in range(7):
+        reports = _made_up_reports(spark, uid, [uid, uid + 1])
+        merge.upsert_latest(spark, reports, scratch, most_generations=5)
+    table = merge.read_current(spark, scratch, reports.schema)
+    assert _uid_days(table) == [(uid, day) for uid in range(7) for day in (uid, uid + 1)]
+    assert len({path.split("generation=")[1][:32] for path in table.inputFiles()}) <= 5
+    merge.compact(spark, scratch, reports.schema)
+    compacted = merge.read_current(spark, scratch, reports.schema)
+    assert len({path.split("generation=")[1][:32] for path in compacted.inputFiles()}) == 1
+    assert sorted(compacted.collect()) == sorted(table.collect())
+
+
+def test_merges_at_the_same_time_lose_no_row(spark, scratch, monkeypatch):
+    merge.upsert_latest(spark, _made_up_reports(spark, 1, [0, 1, 2]), scratch)
+    others = [_made_up_reports(spark, 2, [1]), _made_up_reports(spark, 3, [9])]
+    write = merge._write_generation
+
+    def write_while_others_merge(*args):
+        generation = write(*args)
+        if others:
+            merge.upsert_latest(spark, others.pop(0), scratch)
+        return generation
+
+    monkeypatch.setattr(merge, "_write_generation", write_while_others_merge)
+    reports = _made_up_reports(spark, 4, [1, 2])
+    merge.upsert_latest(spark, reports, scratch)
+    got = _uid_days(merge.read_current(spark, scratch, reports.schema))
+    assert got == [(1, 0), (1, 1), (1, 2), (2, 1), (3, 9), (4, 1), (4, 2)]
+
+
 def test_approx_distinct_within_tolerance(spark):
     root = sf_dir("sf0.1")
     raw = read_raw(spark, root, "county_reports")
