@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outbreak_lens.sources.publish import publish, report_path
+
 PANEL_COUNTS = ("confirmed", "deaths", "recovered", "active", "new_cases", "new_deaths", "new_recovered")
 
 
@@ -46,6 +48,43 @@ def curate_country_panel(spark: SparkSession, country_daily: DataFrame, country_
     return spark.read.parquet(f"{root}/country_panel")
 
 
+def surveillance_cube(panel: DataFrame) -> DataFrame:
+    """Cases and deaths of a curated panel for the world, regions, continents and countries, by period.
+
+    Every country is first summed up per week, month, year and overall, with its latest known
+    totals in each; these few rows then count in each of the places that the country belongs to.
+    """
+    def periods(**starts: Column) -> Column:
+        none = F.lit(None).cast("date")
+        return F.explode(F.array(F.struct(F.lit("all").alias("level"), none.alias("start")),
+                                 *[F.struct(F.lit(level).alias("level"), start.alias("start")) for level, start in starts.items()]))
+
+    def latest(total: str) -> Column:
+        return F.max_by(total, F.when(F.col(total).isNotNull(), F.col("date"))).alias(total)
+
+    period = periods(**{level: F.trunc("date", level) for level in ("year", "month", "week")})
+    per_country = (panel.withColumn("period", period)
+                   .groupBy("country_key", "who_region", "continent", "period")
+                   .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+                        latest("confirmed"), latest("deaths")))
+    places = {"world": F.lit(None).cast("string"), "region": F.col("who_region"), "continent": F.col("continent"),
+              "country": F.col("country_key")}
+    place = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in places.items()]))
+    return (per_country.withColumn("place", place).groupBy("place", "period")
+            .agg(F.count(F.lit(1)).alias("countries"),
+                 *[F.sum(c).alias(c) for c in ("new_cases", "new_deaths", "confirmed", "deaths")])
+            .select(F.col("place.level").alias("place_level"), F.col("place.name").alias("place"),
+                    F.col("period.level").alias("period_level"), F.col("period.start").alias("period_start"),
+                    "countries", "new_cases", "new_deaths", "confirmed", "deaths"))
+
+
+def publish_surveillance_cube(spark: SparkSession, country_daily: DataFrame, country_profile: DataFrame,
+                              analytics_root: str) -> DataFrame:
+    """Publish the cube of the curated panel, replacing the previous copy, and return it as published."""
+    publish(surveillance_cube(curated_panel(country_daily, country_profile)), analytics_root, "surveillance_cube")
+    return spark.read.parquet(report_path(analytics_root, "surveillance_cube"))
+
+
 CURATE_COUNTRY_PANEL_SQL = """
 WITH p AS (SELECT lower(trim(country)) AS country_key, * FROM country_daily WHERE date IS NOT NULL),
 c AS (SELECT *, row_number() OVER (PARTITION BY country_key, date ORDER BY confirmed DESC NULLS LAST,
@@ -61,3 +100,20 @@ FROM c LEFT JOIN w ON w.country_key = c.country_key AND w.rn = 1
 LEFT JOIN f ON f.country_key = c.country_key AND f.rn = 1
 WHERE c.rn = 1
 """
+
+SURVEILLANCE_CUBE_SQL = f"""
+WITH c AS ({CURATE_COUNTRY_PANEL_SQL}),
+p AS (SELECT *, 'all' AS period_level, CAST(NULL AS DATE) AS period_start FROM c
+      UNION ALL SELECT *, 'year', CAST(date_trunc('year', date) AS DATE) FROM c
+      UNION ALL SELECT *, 'month', CAST(date_trunc('month', date) AS DATE) FROM c
+      UNION ALL SELECT *, 'week', CAST(date_trunc('week', date) AS DATE) FROM c),
+q AS (SELECT *, 'world' AS place_level, CAST(NULL AS VARCHAR) AS place FROM p
+      UNION ALL SELECT *, 'region', who_region FROM p UNION ALL SELECT *, 'continent', continent FROM p
+      UNION ALL SELECT *, 'country', country_key FROM p),
+k AS (SELECT place_level, place, period_level, period_start, country_key, sum(new_cases) AS new_cases,
+        sum(new_deaths) AS new_deaths, arg_max(confirmed, date) FILTER (WHERE confirmed IS NOT NULL) AS confirmed,
+        arg_max(deaths, date) FILTER (WHERE deaths IS NOT NULL) AS deaths FROM q GROUP BY ALL)
+SELECT place_level, place, period_level, period_start, count(*) AS countries, CAST(sum(new_cases) AS BIGINT) AS new_cases,
+  CAST(sum(new_deaths) AS BIGINT) AS new_deaths, CAST(sum(confirmed) AS BIGINT) AS confirmed, CAST(sum(deaths) AS BIGINT) AS deaths
+FROM k GROUP BY place_level, place, period_level, period_start
+"""

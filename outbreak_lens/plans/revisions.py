@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outbreak_lens.functions import month_ends, utc_day
+from outbreak_lens.operators.merge import read_current, upsert_latest
 
 
 def state_totals_as_known(county_reports: DataFrame, first: dt.date = dt.date(2021, 3, 31),
@@ -49,6 +50,41 @@ def state_totals_as_known(county_reports: DataFrame, first: dt.date = dt.date(20
             .withColumn("revision", F.col("current_confirmed") - F.col("known_confirmed")))
 
 
+def report_versions(received: DataFrame) -> DataFrame:
+    """Every figure of a county-day with the time in which it was current, from one row per time of receipt.
+
+    A report that repeats the figures before it opens no new version.
+    """
+    in_order = Window.partitionBy("uid", "date").orderBy("received_at")
+    figures = F.struct("confirmed", "deaths")
+    changes = received.withColumn("__before", F.lag(figures).over(in_order)).where(
+        F.col("__before").isNull() | ~figures.eqNullSafe(F.col("__before")))
+    return changes.select("uid", "date", F.row_number().over(in_order).alias("version"), "confirmed", "deaths",
+                          F.col("received_at").alias("known_from"), F.lead("received_at").over(in_order).alias("known_until"))
+
+
+def county_report_history(spark: SparkSession, county_reports: DataFrame, table_path: str) -> DataFrame:
+    """Add reports to the persistent history at ``table_path`` and return all versions of all county-days.
+
+    The table keeps one row per county, date and time of receipt (of several, the larger figures), so
+    batches may come in any order, and again.
+    """
+    reports = county_reports.select("uid", "date", "received_at", "confirmed", "deaths")
+    upsert_latest(spark, reports, table_path, keys=("uid", "date", "received_at"), precedence=("confirmed", "deaths"))
+    return report_versions(read_current(spark, table_path, reports.schema))
+
+
+COUNTY_REPORT_HISTORY_SQL = """
+WITH r AS (SELECT uid, date, received_at, confirmed, deaths, row_number() OVER (PARTITION BY uid, date, received_at
+             ORDER BY confirmed DESC NULLS LAST, deaths DESC NULLS LAST) AS rn FROM county_reports),
+b AS (SELECT *, lag(confirmed) OVER w AS c, lag(deaths) OVER w AS d, row_number() OVER w AS n FROM r WHERE rn = 1
+      WINDOW w AS (PARTITION BY uid, date ORDER BY received_at)),
+v AS (SELECT * FROM b WHERE n = 1 OR c IS DISTINCT FROM confirmed OR d IS DISTINCT FROM deaths)
+SELECT uid, date, CAST(row_number() OVER w AS INTEGER) AS version, confirmed, deaths, received_at AS known_from,
+       lead(received_at) OVER w AS known_until
+FROM v WINDOW w AS (PARTITION BY uid, date ORDER BY received_at)
+"""
+
 STATE_TOTALS_AS_KNOWN_SQL = """
 WITH m AS (SELECT last_day(CAST(d AS DATE)) AS as_of
            FROM generate_series(TIMESTAMP '2021-03-01', TIMESTAMP '2023-02-01', INTERVAL 1 MONTH) AS g(d)),

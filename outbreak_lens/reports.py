@@ -248,6 +248,21 @@ def state_totals_as_known(spark: SparkSession, raw_root: str) -> DataFrame:
     return revisions.state_totals_as_known(read_raw(spark, raw_root, "county_reports"))
 
 
+def county_report_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    return revisions.county_report_history(spark, read_raw(spark, raw_root, "county_reports"),
+                                           f"{run_root(spark, raw_root)}/history/county_reports")
+
+
+def surveillance_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    return curation.publish_surveillance_cube(spark, read_raw(spark, raw_root, "country_daily"),
+                                              read_raw(spark, raw_root, "country_profile"),
+                                              jobs.analytics_root(run_root(spark, raw_root)))
+
+
+def country_snapshot_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    return totals.country_snapshot_history(read_raw(spark, raw_root, "country_daily"))
+
+
 def surveillance_quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
     tables = {name: read_raw(spark, raw_root, name) for name in quality_gate.PLACES}
     return quality_gate.surveillance_quality_gate(spark, tables, f"{run_root(spark, raw_root)}/gate")

@@ -153,3 +153,21 @@ def test_new_cases_reach_back_to_the_last_report_a_week_ago(spark):
     got = {(r["date"] - DAY).days: r["new_cases_7d"] for r in county.county_incidence(df, profile).collect()}
     want = {d: next((n - days[e] for e in sorted(days, reverse=True) if e <= d - 7), None) for d, n in days.items()}
     assert got == want
+
+
+def test_history_grows_by_batches_in_any_order(spark, scratch):
+    rows = [(1, DAY, _at(DAY, h), n, None, "Ohio") for h, n in [(1, 5), (1, 4), (2, 5), (3, 7), (4, None), (5, 7)]]
+    want = [(1, DAY, v, n, None) for v, n in enumerate([5, 7, None, 7], start=1)]
+    for name, batches in {"whole": [rows], "parts": [rows[3:], rows[:2], rows[1:4]]}.items():
+        for batch in batches:
+            history = revisions.county_report_history(spark, spark.createDataFrame(batch, REPORTS), f"{scratch}/{name}")
+        got = history.orderBy("version").collect()
+        assert [tuple(r)[:5] for r in got] == want
+        assert [r["known_until"] for r in got] == [r["known_from"] for r in got[1:]] + [None]
+
+
+def test_places_of_a_cube_add_up_to_the_world(spark):
+    panel = curation.curated_panel(read_raw(spark, sf_dir("odd"), "country_daily"), read_raw(spark, sf_dir("odd"), "country_profile"))
+    sums = (curation.surveillance_cube(panel).groupBy("period_level", "period_start", "place_level")
+            .agg(*[F.sum(c).alias(c) for c in ("countries", "new_cases", "new_deaths", "confirmed", "deaths")]))
+    assert sums.drop("place_level").distinct().count() == sums.where("place_level = 'world'").count()
