@@ -24,3 +24,10 @@ def test_write_a_report(spark, scratch):
 def test_staging_a_delivery_needs_an_output_folder(scratch):
     with pytest.raises(SystemExit):
         cli.main(["stage-csv", scratch])
+
+
+def test_refresh_publishes_to_a_folder(spark, scratch):
+    folder = os.path.join(scratch, "reports")
+    cli.main(["refresh", sf_dir("sf0.001"), "--publish", folder, "--write", os.path.join(scratch, "summary")])
+    assert spark.read.parquet(os.path.join(scratch, "summary")).where("recomputed").count() == 20
+    assert spark.read.parquet(os.path.join(folder, "state_rollup")).count() > 0
