@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import care, county, curation, epidemic, ingest, jobs, quality, quality_gate, revisions, sql_reports
+from outbreak_lens.plans import care, county, county_series, curation, epidemic, ingest, jobs, quality, quality_gate, revisions, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import COUNTRY_DAILY, STAGED_TABLES, read_raw, read_staged, stage
@@ -274,6 +274,11 @@ def curate_country_panel(spark: SparkSession, raw_root: str) -> DataFrame:
                                          f"{run_root(spark, raw_root)}/curated")
 
 
+def curate_county_series(spark: SparkSession, raw_root: str) -> DataFrame:
+    return county_series.curate_county_series(spark, read_raw(spark, raw_root, "county_reports"),
+                                              f"{run_root(spark, raw_root)}/curated")
+
+
 # Tests and hospital beds
 
 def state_hospital_load(spark: SparkSession, raw_root: str) -> DataFrame:
