@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,8 +35,10 @@ KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----((
 LEAST_KEY_BYTES = 32
 #: Surrounding characters that a candidate is compressed behind, and the novelty from which it is reported.
 SURROUNDINGS = 400
-LEAST_NOVELTY = 0.7
-#: Words and names usual in code and configuration, which a secret does not repeat.
+LEAST_NOVELTY = 0.62
+#: The words and numbers that a name is put together from.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
+#: Words and names usual in code and configuration, and in what stands for a secret that the reader has to fill in.
 IDENTIFIERS = """abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 access account action address admin
     application argument array async authentication authorization backend base64 boolean bucket buffer build button cache callback
     certificate channel character class client cluster collection column command component config configuration connection console
@@ -50,7 +53,9 @@ IDENTIFIERS = """abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 012345678
     repository request resource response result return route schedule schema script secret security select sequence server service
     session settings signature source standard static status storage string structure subscription system table target template
     temporary test thread timeout timestamp token transaction transfer true undefined update upload user username utility validation
-    value variable vector version warning webhook website window worker workspace"""
+    value variable vector version warning webhook website window worker workspace
+    put your own key here insert your api key here paste your secret key here replace with your access token
+    your password here change me changeme enter your client secret fill in my secret token sample dummy xxxxxxxx"""
 
 _DICTIONARY = zstandard.ZstdCompressionDict(" ".join(IDENTIFIERS.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 _PACK = zstandard.ZstdCompressor(level=19, dict_data=_DICTIONARY, write_content_size=False)
@@ -63,14 +68,19 @@ def added_bytes(string: str, around: str = "") -> int:
     return len(_PACK.compress((around + string).encode())) - len(_PACK.compress(around.encode()))
 
 
+def _in_words(text: str) -> str:
+    return " ".join(WORD.findall(text)).lower()
+
+
 def novelty(candidate: str, before: str, after: str) -> float:
     """Compressed bytes that a string adds to its surroundings, per character.
 
-    Random letters and digits add about 0.75, random hexadecimal digits half as much as a byte, so
-    their share of the 4 bits they can carry is what counts for them.
+    Both are compared as the words they split into: a long name is made of known words and adds
+    little in whatever spelling, while a random string falls into pieces that are no words.  A
+    digit carries less than a letter can, so a number counts by its share of that.
     """
-    width = 0.62 if re.fullmatch(r"[0-9a-fA-F]+", candidate) else 1.0
-    return added_bytes(candidate, before + "\n" + after + "\n") / len(candidate) / width
+    width = 0.62 if candidate.isdigit() else 1.0
+    return added_bytes(_in_words(candidate), _in_words(before + "\n" + after) + " ") / len(candidate) / width
 
 
 def known_spans(text: str) -> list[Span]:
@@ -93,6 +103,18 @@ def without_copies(around: str, candidate: str) -> str:
     return "".join(kept)
 
 
+def _joined(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover, in order and apart from each other."""
+    starts, ends = [], []
+    for start, end, _ in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def key_blocks(text: str) -> list[Span]:
     """Private keys between BEGIN and END marks, whole; a placeholder in place of the key is none."""
     return [(m.end(1) - len(m[1].lstrip()), m.start(1) + len(m[1].rstrip()), "novel") for m in KEY_BLOCK.finditer(text)
@@ -105,15 +127,15 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
     A string near one that was found counts as near too, so a secret is followed over all its lines.
     """
     found = key_blocks(text)
-    taken = sorted(known + found)
+    starts, ends = _joined(known + found)
     done = 0
     for word in SENSITIVE.finditer(text):
         at, reach = max(done, word.end()), word.end() + REACH
         while start := CANDIDATE.search(text, at, reach + LEAST_LENGTH):
             m = CANDIDATE.match(text, start.start())
             at = done = m.end()
-            mixed = re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
-            if not mixed or any(a < m.end() and m.start() < b for a, b, _ in taken):
+            following = bisect_right(ends, m.start())
+            if following < len(ends) and starts[following] < m.end():
                 continue
             wide = SURROUNDINGS + LEAST_LENGTH
             before = without_copies(text[max(0, m.start() - wide):m.start()], m[0])[-SURROUNDINGS:]
@@ -134,7 +156,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id; n_assign, n_access and n_hex, the matches of each known pattern; base_sha256 of
     those matches listed as kind:start:end; and spans, all findings listed so.  A NULL or empty text
-    has none; repeated rows stay repeated.
+    has none; repeated rows stay repeated, a NULL doc_id is kept, an empty table gives no rows, and
+    other columns of ``docs`` are ignored.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
