@@ -285,15 +285,17 @@ def _verified_links(parts: DataFrame, width: int, percent: int) -> DataFrame:
     return parts.groupBy("part").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
-                          group_shingles: int = 2_000_000) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+def near_duplicate_rows(docs: DataFrame, width: int = 5, percent: int = 80,
+                        group_shingles: int = 2_000_000) -> DataFrame:
+    """doc_id, n_shingles, component_id, text_key and group_key of every row of ``docs`` (doc_id, text).
 
     Documents link when 100 * common shingles >= percent * shingles of both together.
     ``component_id`` is the least doc_id that links reach, the document's own included.  A NULL
     text counts as empty; a document without words links to nothing and stands alone.  Repeated
     rows stay repeated, a NULL doc_id is kept and never names a group that has another, and other
-    columns are ignored.  An empty table gives an empty result.
+    columns are ignored.  An empty table gives an empty result.  ``text_key`` is a hash of the text,
+    which tells rows of one doc_id apart; ``group_key`` names a group of two rows or more, even
+    one without ids, and is NULL for a row that stands alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -312,9 +314,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     joined = sets.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = joined.withColumn("component", F.coalesce("component", "set_id"))
     groups = joined.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("rows"))
-    labels = (joined.join(groups.where("rows > 1"), "component").select("set_id", "component_id"))
+    labels = joined.join(groups.where("rows > 1"), "component").select(
+        "set_id", "component_id", F.col("component").alias("group_key"))
     return (lookup_join(named, labels, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "group_key"))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
+                          group_shingles: int = 2_000_000) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row, as ``near_duplicate_rows`` gives them."""
+    return near_duplicate_rows(docs, width, percent, group_shingles).select("doc_id", "n_shingles", "component_id")
 
 
 def whole_table_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

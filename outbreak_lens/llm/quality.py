@@ -52,14 +52,16 @@ def text_measures(text: str | None) -> list[float]:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """doc_id and ``measures`` of every row of ``docs`` (doc_id, text)."""
+    """doc_id, ``text_key`` (a hash of the text) and ``measures`` of every row of ``docs`` (doc_id, text)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [[float(x) for x in text_measures(text.as_py())] for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "measures": pa.array(rows, pa.list_(pa.float64()))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
+                                   "measures": pa.array(rows, pa.list_(pa.float64()))})
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), measure, "doc_id long, measures array<double>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return map_batches(rows, measure, "doc_id long, text_key long, measures array<double>")
 
 
 @dataclass
@@ -181,11 +183,12 @@ def train(measured: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folder: str, threshold: float = 0.3) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted of every row of ``docs`` (doc_id, text).
+    """doc_id, held_out, score (0 to 1), predicted and text_key of every row of ``docs`` (doc_id, text).
 
     ``labels`` has doc_id and quality, 1 for good text.  Only the text is measured.  A NULL text
     counts as empty and is scored too; repeated rows stay repeated; without labels every score is
-    one half.  The measures of all documents stay in ``folder``.
+    one half; an empty table gives no rows, and other columns are ignored.  ``text_key`` is a hash of
+    the text, which tells rows of one doc_id apart.  The measures of all documents stay in ``folder``.
     """
     measure_documents(docs).write.parquet(folder)
     measured = docs.sparkSession.read.parquet(folder)
@@ -194,10 +197,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, folder: str, threshold: fl
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measures = batch["measures"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": model.score(measures)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": model.score(measures),
+                                   "text_key": batch["text_key"]})
 
-    scored = map_batches(measured.select("doc_id", held_out().alias("held_out"), "measures"), score, "doc_id long, held_out boolean, score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scored = map_batches(measured.select("doc_id", held_out().alias("held_out"), "measures", "text_key"), score,
+                         "doc_id long, held_out boolean, score double, text_key long")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "text_key")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
