@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from outbreak_lens.llm.workers import send_package
 
@@ -25,7 +26,9 @@ PIVOTS, ORDER = 256, 64
 #: Share of a block, and least number of vectors, that are compared exactly.
 RERANKED, LEAST_RERANKED = 0.12, 1024
 LONGEST = 64
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
+#: Queries and vectors that meet in one task.  Each vector is copied once per block of queries and each query once
+#: per block of vectors, so larger tables take larger blocks, up to LARGEST_BLOCK vectors.
+BLOCK_VECTORS, LARGEST_BLOCK, BLOCK_QUERIES = 16_384, 65_536, 65_536
 
 
 def _usable(embedding: Column) -> Column:
@@ -91,18 +94,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both tables have vec_id and embedding; a query does not find its own id.  Vectors that are NULL
     or zero, hold NULL or non-finite numbers, or differ in length from most take no part.  Equal scores
-    go to the smaller vec_id; with fewer candidates all are returned; repeated rows count once.
+    go to the smaller vec_id; with fewer candidates all are returned; repeated rows count once.  Of
+    different vectors with one vec_id the least counts, compared number by number.
     """
+    single = all(t.schema["embedding"].dataType.elementType == FloatType() for t in (vectors, queries))
     clean = [t.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-             .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) for t in (vectors, queries)]
+             .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>"))
+             for t in (vectors, queries)]
     sizes = clean[0].groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, n = (sizes["size"], sizes["count"]) if sizes else (0, 0)
-    vectors, queries = (t.where(F.size("embedding") == size).dropDuplicates(["vec_id"]) for t in clean)
+    vectors, queries = (t.where(F.size("embedding") == size).groupBy("vec_id").agg(F.min("embedding").alias("embedding")) for t in clean)
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([row.embedding for row in chosen]).reshape(len(chosen), size)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    at_once = max(BLOCK_VECTORS, min(n // 512, LARGEST_BLOCK))
     vector_blocks, query_blocks = (max(1, math.ceil(rows / most)) for rows, most in
-                                   ((n, BLOCK_VECTORS), (queries.count(), BLOCK_QUERIES)))
+                                   ((n, at_once), (queries.count(), BLOCK_QUERIES)))
 
     def block(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts))

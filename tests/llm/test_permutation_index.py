@@ -54,3 +54,11 @@ def test_odd_vectors_take_no_part(spark):
     got = nearest_neighbours(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 8, 0.5)]
     assert nearest_neighbours(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_the_least_of_different_vectors_with_one_id_counts(spark):
+    rows = [(0, [1.0, 1.0]), (1, [3.0, 0.0]), (1, [2.0, 9.0]), (1, [2.0, 5.0]), (2, [4.0, 0.0])]
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "vec_id long, embedding array<double>").repartition(3)
+        got = nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in got] == [(1, 7.0), (2, 4.0)]
