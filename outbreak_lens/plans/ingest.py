@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outbreak_lens.sources import feeds
+from outbreak_lens.sources import feed_panel, feeds
 from outbreak_lens.sources.tables import REPORT_LINES, read_raw
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,16 @@ def feed_file_ingest_job(spark: SparkSession, raw_root: str, out_root: str) -> D
     return spark.read.schema(rows.schema).parquet(_path(out_root, "feed_rows"))
 
 
+def country_panel_job(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Merge all feed files into one row per country and day; list unusable lines and excluded files beside it."""
+    lines = read_raw(spark, raw_root, REPORT_LINES)
+    panel = feed_panel.country_panel(lines)
+    panel.write.mode("overwrite").parquet(_path(out_root, "country_panel"))
+    feed_panel.unusable_lines(lines).write.mode("overwrite").parquet(_path(out_root, "country_panel_quarantine"))
+    feed_panel.excluded_files(lines).write.mode("overwrite").parquet(_path(out_root, "country_panel_excluded_files"))
+    return spark.read.schema(panel.schema).parquet(_path(out_root, "country_panel"))
+
+
 def _report_rejected(spark: SparkSession, lines: DataFrame, out_root: str, name: str) -> int:
     rejected = feeds.rejected_line_count(lines)
     rejected.write.mode("overwrite").parquet(_path(out_root, name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_lens.plans import enrich, infection, mortality, recovery, regional, totals, trends
-from outbreak_lens.plans import care, county, county_series, curation, epidemic, ingest, jobs, quality, quality_gate, revisions, sql_reports
+from outbreak_lens.plans import care, county, county_series, curation, epidemic, ingest, jobs, nearby, quality, quality_gate, revisions, sql_reports
 from outbreak_lens.session import run_root
 from outbreak_lens.sources import layout
 from outbreak_lens.sources.tables import COUNTRY_DAILY, STAGED_TABLES, read_raw, read_staged, stage
@@ -354,6 +354,10 @@ def raw_line_country_totals(spark: SparkSession, raw_root: str) -> DataFrame:
     return ingest.raw_line_country_totals_job(spark, raw_root, run_root(spark, raw_root))
 
 
+def country_panel_from_feeds(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ingest.country_panel_job(spark, raw_root, run_root(spark, raw_root))
+
+
 def inferred_feed_read(spark: SparkSession, raw_root: str) -> DataFrame:
     return ingest.inferred_feed_read(spark, raw_root)
 
@@ -371,6 +375,10 @@ def county_incidence_report(spark: SparkSession, raw_root: str) -> DataFrame:
                                           jobs.analytics_root(run_root(spark, raw_root)))
 
 
+def county_nearby_cases(spark: SparkSession, raw_root: str) -> DataFrame:
+    return nearby.county_nearby_cases(read_raw(spark, raw_root, "county_reports"), read_raw(spark, raw_root, "county_profile"))
+
+
 def approx_distinct_counties_per_state(spark: SparkSession, raw_root: str) -> DataFrame:
     return county.approx_distinct_counties_per_state(read_raw(spark, raw_root, "county_reports"))
 
