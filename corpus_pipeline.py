@@ -15,6 +15,7 @@ from outbreak_lens.llm.ngram_join import near_duplicate_rows
 from outbreak_lens.llm.packing import pack_documents
 from outbreak_lens.llm.quality import score_quality
 from outbreak_lens.llm.secrets import mask_secrets
+from outbreak_lens.operators.joins import lookup_join
 
 
 def _same_row(docs: DataFrame, decided: DataFrame) -> Column:
@@ -46,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     first = rows.groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    decided = rows.join(first, "group_key").select("doc_id", "text_key", "copies", stays.alias("stays")) \
+    decided = lookup_join(rows, first, "group_key").select("doc_id", "text_key", "copies", stays.alias("stays")) \
         .where("not stays or copies > 1").checkpoint()
     repeated = decided.where("stays")
     return (docs.join(decided, _same_row(docs, decided), "left_anti")
