@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outbreak_lens.operators.joins import lookup_join
+from outbreak_lens.functions import day_number
 from outbreak_lens.plans.county import COUNTY_INCIDENCE_REPORT_SQL, county_incidence
 
 EARTH_RADIUS_KM = 6371.0
+CUBE = ("x", "y", "z")
+# Days handled together, and county-days of one neighbourhood that a task holds at once.
+MOST_DAYS = 128
+MOST_VALUES = 1_000_000
 
 
 def county_positions(county_reports: DataFrame) -> DataFrame:
@@ -24,23 +33,78 @@ def county_positions(county_reports: DataFrame) -> DataFrame:
     return latest.select("uid", "at.lat", "at.lon")
 
 
-def within_distance(positions: DataFrame, km: float) -> DataFrame:
-    """Pairs (uid, other) at most ``km`` apart along the earth's surface; each uid is its own neighbour too.
+def _neighbourhoods(positions: DataFrame, km: float) -> DataFrame:
+    """Each place in every cube of space that holds places at most ``km`` from it; ``home`` marks its own cube.
 
-    Positions fall into cubes with edges of ``km`` in space, where neither the poles nor the date
-    line are special.  Two places that near lie in the same or in touching cubes, so only those meet.
+    Cubes have edges of twice ``km``, where neither the poles nor the date line are special.
+    ``px``, ``py`` and ``pz`` are the place in kilometres from the earth's centre.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cells = positions.select("uid", lat.alias("lat"), lon.alias("lon"),
-                             *[F.floor(c * EARTH_RADIUS_KM / km).alias(name) for name, c in axes.items()])
-    others = cells.select(F.col("uid").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *axes)
+    places = positions.select("uid", *[(c * EARTH_RADIUS_KM).alias(f"p{axis}") for axis, c in axes.items()])
+    home = F.lit(True)
     for axis in axes:
-        others = others.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    half = (F.pow(F.sin((F.col("lat2") - F.col("lat")) / 2), 2)
-            + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon")) / 2), 2))
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
-    return cells.join(others, list(axes)).where(distance <= km).select("uid", "other")
+        def cube(shift: float, at: Column = F.col(f"p{axis}")) -> Column:
+            return F.floor((at + shift) / (2 * km))
+        places = places.withColumn(axis, F.explode(F.sequence(cube(-km), cube(km))))
+        home = home & (F.col(axis) == cube(0))
+    places = places.withColumn("home", home)
+    return places.join(places.where("home").select(*CUBE).distinct(), list(CUBE), "left_semi")
+
+
+def _square_reach(km: float) -> float:
+    """The square of the straight line between two places ``km`` apart along the earth's surface."""
+    return (2 * EARTH_RADIUS_KM * math.sin(min(km / (2 * EARTH_RADIUS_KM), math.pi / 2))) ** 2
+
+
+def within_distance(positions: DataFrame, km: float) -> DataFrame:
+    """Pairs (uid, other) at most ``km`` apart along the earth's surface; each uid is its own neighbour too."""
+    places = _neighbourhoods(positions, km)
+    others = places.select(*CUBE, F.col("uid").alias("other"), *[F.col(f"p{axis}").alias(f"o{axis}") for axis in CUBE])
+    gap = sum((F.pow(F.col(f"p{axis}") - F.col(f"o{axis}"), 2) for axis in CUBE), F.lit(0.0))
+    return places.where("home").join(others, list(CUBE)).where(gap <= _square_reach(km)).select("uid", "other")
+
+
+def _surrounding_sums(km: float) -> Callable[[pa.Table], pa.Table]:
+    """Sums over the surroundings of the counties at home in one cube, for each of their days."""
+    reach = _square_reach(km)
+
+    def sums(counties: pa.Table) -> pa.Table:
+        counties = counties.combine_chunks()
+        series = counties["series"].chunk(0)
+        county = np.repeat(np.arange(len(series)), series.value_lengths().to_numpy())
+        dates, cases = series.flatten().flatten()
+        coded = dates.dictionary_encode(null_encoding="encode")
+        day, known = coded.indices.to_numpy(), cases.is_valid().to_numpy(zero_copy_only=False)
+        number = cases.fill_null(0).to_numpy()
+        people = np.maximum(counties["population"].chunk(0).fill_null(0).to_numpy(), 0)[county]
+
+        # One row per county: for each day whether its cases are known, the cases, those with people, and the people.
+        told = np.zeros((len(series), 4, len(coded.dictionary)), np.int64)
+        for i, values in enumerate((known, number, np.where(people > 0, number, 0), np.where(known, people, 0))):
+            told[county, i, day] = values
+        shape, told = told.shape, told.reshape(len(series), -1)
+        real = told.astype(float)
+        huge = np.abs(real).sum(axis=0) >= 2 ** 53  # beyond what sums of doubles hold exactly
+        places = np.stack([counties[f"p{axis}"].to_numpy() for axis in CUBE])
+        home = counties["home"].to_numpy()
+        inner = np.flatnonzero(home)
+        inner = inner[np.lexsort(places[:, inner] // (km / 2))]
+        found = np.zeros_like(told)
+        for some in np.split(inner, range(256, len(inner), 256)):
+            near = sum((axis[some, None] - axis) ** 2 for axis in places) <= reach
+            near[np.arange(len(some)), some] = False
+            met = np.flatnonzero(near.any(axis=0))
+            near = near[:, met]
+            found[some[:, None], ~huge] = near.astype(float) @ real[np.ix_(met, ~huge)]
+            if huge.any():
+                found[some[:, None], huge] = near.astype(object) @ told[np.ix_(met, huge)].astype(object)
+        own = home[county]
+        totals = found.reshape(shape)[county[own], :, day[own]]
+        return pa.table([counties["uid"].chunk(0).take(pa.array(county[own])), dates.filter(pa.array(own)), cases.filter(pa.array(own)),
+                         *map(pa.array, totals.T)], ["uid", "date", "new_cases_7d", "neighbours", "cases", "peopled_cases", "people"])
+
+    return sums
 
 
 def county_nearby_cases(county_reports: DataFrame, county_profile: DataFrame, km: float = 100.0) -> DataFrame:
@@ -50,22 +114,22 @@ def county_nearby_cases(county_reports: DataFrame, county_profile: DataFrame, km
     confirmed total has a row if the county has a position.  ``neighbours`` counts those whose new
     cases are known that day; only neighbours with people in them count for ``nearby_per_1000``.
     Repeated rows change nothing.
+
+    Counties meet as whole series, so no row is made per pair and day.  The denser they lie, the
+    fewer days are handled at a time, which bounds what one task holds.
     """
     profile = county_profile.groupBy("uid").agg(F.max("state").alias("state"), F.max("population").alias("population"))
-    weekly = county_incidence(county_reports, profile).select(
-        F.col("uid").alias("other"), "date", F.col("new_cases_7d").alias("cases"), "population")
-    told = lookup_join(weekly, within_distance(county_positions(county_reports), km), "other")
-    own = F.col("uid") == F.col("other")
-    near = ~own & F.col("cases").isNotNull()
-    peopled = near & (F.col("population") > 0)
-    sums = told.groupBy("uid", "date").agg(
-        F.max(own).alias("reported"),
-        F.max(F.when(own, F.col("cases"))).alias("new_cases_7d"),
-        F.count_if(near).alias("neighbours"),
-        F.sum(F.when(near, F.col("cases"))).alias("nearby_cases_7d"),
-        F.sum(F.when(peopled, F.col("cases"))).alias("cases"), F.sum(F.when(peopled, F.col("population"))).alias("people"))
-    return sums.where("reported").select("uid", "date", "new_cases_7d", "neighbours", "nearby_cases_7d",
-                                         (F.col("cases") / F.col("people") * 1000).alias("nearby_per_1000"))
+    weekly = county_incidence(county_reports, profile)
+    places = _neighbourhoods(county_positions(county_reports), km)
+    densest = places.groupBy(*CUBE).count().agg(F.max("count")).first()[0] or 1
+    days = min(max(MOST_VALUES // densest, 1), MOST_DAYS)
+    series = weekly.groupBy("uid", "population", F.floor(day_number("date") / days).alias("span")).agg(
+        F.collect_list(F.struct("date", "new_cases_7d")).alias("series"))
+    sums = series.join(places, "uid").groupBy(*CUBE, "span").applyInArrow(
+        _surrounding_sums(km), "uid long, date date, new_cases_7d long, neighbours long, cases long, peopled_cases long, people long")
+    return sums.select("uid", "date", "new_cases_7d", "neighbours",
+                       F.when(F.col("neighbours") > 0, F.col("cases")).alias("nearby_cases_7d"),
+                       F.when(F.col("people") > 0, F.col("peopled_cases") / F.col("people") * 1000).alias("nearby_per_1000"))
 
 
 COUNTY_NEARBY_CASES_SQL = f"""

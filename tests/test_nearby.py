@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+from outbreak_lens.plans import nearby
 from outbreak_lens.plans.nearby import EARTH_RADIUS_KM, county_nearby_cases, within_distance
 
 
@@ -37,3 +38,19 @@ def test_rows_without_people_position_or_last_week(spark):
     for r, p in ((reports, profile), (reports.unionByName(reports).repartition(4), profile.unionByName(profile))):
         got = county_nearby_cases(r, p).collect()
         assert {(x.uid, (x.date - day).days): tuple(x)[2:] for x in got} == expected and len(got) == len(expected)
+
+
+def test_dense_counties_meet_as_series_and_add_up_exactly(spark, monkeypatch):
+    # Made-up counties a few hundred metres apart; one reports a total beyond what a double holds exactly.
+    day, n, huge = dt.date(2021, 3, 1), 300, 2 ** 60 + 1
+    total = {uid: 10 * uid for uid in range(1, n)} | {0: huge}
+    rows = [(uid, day + dt.timedelta(d), dt.datetime(2021, 4, 1), total[uid] * (d // 7), 0, 40 + uid / 1000, -90.0)
+            for uid in range(n) for d in (0, 7, 14)]
+    reports = spark.createDataFrame(rows, "uid long, date date, received_at timestamp, confirmed long, deaths long, lat double, lon double")
+    profile = spark.createDataFrame([(uid, "A", 1) for uid in range(n)], "uid long, state string, population long")
+    for most in (1_000_000, 600):
+        monkeypatch.setattr(nearby, "MOST_VALUES", most)
+        found = county_nearby_cases(reports, profile)
+        assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().toString()  # no row per pair of counties and day
+        got = {(x.uid, (x.date - day).days): (x.neighbours, x.nearby_cases_7d) for x in found.collect()}
+        assert got == {(uid, d): (n - 1, sum(total.values()) - total[uid]) if d else (0, None) for uid in range(n) for d in (0, 7, 14)}
