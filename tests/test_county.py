@@ -1,6 +1,7 @@
 """County current table (upsert) and the approximate county dashboards."""
 
 import datetime as dt
+import functools
 import math
 import os
 
@@ -76,6 +77,25 @@ def test_merges_at_the_same_time_lose_no_row(spark, scratch, monkeypatch):
     assert got == [(1, 0), (1, 1), (1, 2), (2, 1), (3, 9), (4, 1), (4, 2)]
 
 
+def test_a_merge_shuffles_its_rows_once(spark):
+    reports = _made_up_reports(spark, 1, range(5))
+    merged = merge._merged(spark, reports, dict.fromkeys(range(5), 1), merge.COUNTY_KEYS, merge.COUNTY_PRECEDENCE, "date")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_days_too_large_for_one_task_are_spread_and_merged_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 4)
+    reports = [_made_up_reports(spark, uid, [0, 0, 1] if uid < 9 else [0]) for uid in range(12)]
+    reports = functools.reduce(lambda a, b: a.union(b), reports)
+    undated = reports.limit(9).withColumn("date", F.lit(None).cast("date"))
+    reports = reports.union(undated)
+    for _ in range(2):
+        merge.upsert_latest(spark, reports, scratch)
+        table = merge.read_current(spark, scratch, reports.schema)
+        assert sorted(table.collect(), key=repr) == sorted(merge.latest_rows(reports).collect(), key=repr)
+        assert len([path for path in table.inputFiles() if "date=2021-03-01" in path]) > 1
+
+
 def test_approx_distinct_within_tolerance(spark):
     root = sf_dir("sf0.1")
     raw = read_raw(spark, root, "county_reports")
