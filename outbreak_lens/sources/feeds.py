@@ -45,10 +45,15 @@ def strip_cr(c: Column | str) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``source_file`` and its first line without the trailing CR."""
+    """One row per file: ``source_file`` and its first line without the trailing CR.
+
+    Copies of the first line are reduced by collecting them, not by ``distinct``: Spark would move later
+    conditions on the header through that, and parse every line of the file as if it were one.
+    """
     first = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
     return (lines.join(first, ["source_file", "line_no"])
-            .select("source_file", strip_cr("line").alias("header")).distinct())
+            .groupBy("source_file").agg(F.collect_set(strip_cr("line")).alias("headers"))
+            .select("source_file", F.explode("headers").alias("header")))
 
 
 def _body(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from outbreak_lens.sources import feeds
-from outbreak_lens.sources.tables import raw_path
+from outbreak_lens.sources.tables import raw_path, read_raw
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
 
@@ -156,3 +156,9 @@ def test_headers_are_found_without_sorting_text(spark):
     lines = spark.read.parquet(raw_path(sf_dir("sf0.01"), "report_lines"))
     plan = feeds.file_headers(lines)._jdf.queryExecution().toString()
     assert "min(line_no" in plan and "SortAggregate" not in plan and "min_by" not in plan
+
+
+def test_conditions_on_headers_do_not_parse_other_lines(spark):
+    lines = read_raw(spark, sf_dir("sf0.01"), "report_lines")
+    plan = feeds.quarantined_files(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan and "regexp_extract_all" not in plan[plan.index("Join"):]
