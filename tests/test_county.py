@@ -4,6 +4,7 @@ import datetime as dt
 import functools
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,12 @@ def test_a_merge_shuffles_its_rows_once(spark):
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_days_of_a_large_merge_are_dealt_over_many_tasks(spark):
+    reports = _made_up_reports(spark, 1, range(40))
+    merged = merge._merged(spark, reports, dict.fromkeys(range(40), 300_000), merge.COUNTY_KEYS, merge.COUNTY_PRECEDENCE, "date")
+    assert "hashpartitioning(date, __piece, 40)" in re.sub(r"#\d+", "", merged._jdf.queryExecution().executedPlan().toString())
+
+
 def test_days_too_large_for_one_task_are_spread_and_merged_whole(spark, scratch, monkeypatch):
     monkeypatch.setattr(merge, "ROWS_PER_TASK", 4)
     reports = [_made_up_reports(spark, uid, [0, 0, 1] if uid < 9 else [0]) for uid in range(12)]
